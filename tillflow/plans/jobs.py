@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.operators import cleaning, reports, summary
+from tillflow.operators import approx, cleaning, customers, quality, reports, runs, segments, summary, timeseries
 from tillflow.settings import DEFAULT_AS_OF
 from tillflow.sources.warehouse import Warehouse
 
@@ -137,3 +137,115 @@ def kpi_report(spark: SparkSession, folder: str, day: date = DEFAULT_AS_OF) -> D
 
 def distinct_categories(spark: SparkSession, folder: str) -> DataFrame:
     return reports.distinct_categories(_wh(spark, folder).table("catalogue"))
+
+
+# Feed health ----------------------------------------------------------------------
+
+
+def quarantine_view(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return cleaning.quarantine_rejects(wh.table("sales_feed"), wh.table("processed_sales"))
+
+
+def feed_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.feed_column_profile(_wh(spark, folder).table("sales_feed"))
+
+
+def unknown_product_names(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return quality.unknown_product_names(wh.table("sales_feed"), wh.table("catalogue"))
+
+
+def category_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return quality.category_mismatch(wh.table("sales_feed"), wh.table("catalogue"))
+
+
+def price_out_of_band(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return quality.price_out_of_band(wh.table("sales_feed"), wh.table("catalogue"))
+
+
+def label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return quality.label_variants(wh.table("sales_feed"), wh.table("catalogue"))
+
+
+def duplicate_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_transactions(_wh(spark, folder).table("sales_feed"))
+
+
+def late_arrivals(spark: SparkSession, folder: str, lag_days: int = 1) -> DataFrame:
+    return quality.late_arrivals(_wh(spark, folder).table("sales_feed"), lag_days)
+
+
+def unseen_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return quality.unseen_transactions(wh.table("sales_feed"), wh.table("processed_sales"))
+
+
+def ids_already_loaded(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return quality.ids_already_loaded(wh.table("sales_feed"), wh.table("processed_sales"))
+
+
+def extract_daily_batch(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, max_rows: int | None = None) -> DataFrame:
+    return quality.extract_daily_batch(_wh(spark, folder).table("sales_feed"), as_of, max_rows)
+
+
+# Run log ----------------------------------------------------------------------------
+
+
+def failed_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.failed_runs(_wh(spark, folder).table("etl_run_log"))
+
+
+def run_history_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.run_history_stats(_wh(spark, folder).table("etl_run_log"))
+
+
+# Customers and time ------------------------------------------------------------------
+
+
+def customer_spend_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_spend_summary(_wh(spark, folder).table("processed_sales"))
+
+
+def heavy_customers(spark: SparkSession, folder: str, min_share: float = 0.01) -> DataFrame:
+    return customers.heavy_customers(_wh(spark, folder).table("processed_sales"), min_share)
+
+
+def sales_by_weekday_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.sales_by_weekday_hour(_wh(spark, folder).table("processed_sales"))
+
+
+def rolling_7day_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.rolling_7day_revenue(_wh(spark, folder).table("processed_sales"))
+
+
+def revenue_anomaly_days(spark: SparkSession, folder: str, lookback: int = 28, threshold: float = 3.0) -> DataFrame:
+    return timeseries.revenue_anomaly_days(_wh(spark, folder).table("processed_sales"), lookback, threshold)
+
+
+def revenue_trend_fit(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.revenue_trend_fit(_wh(spark, folder).table("processed_sales"))
+
+
+def daily_revenue_forecast(spark: SparkSession, folder: str, horizon: int = 28, history_days: int = 91) -> DataFrame:
+    return timeseries.daily_revenue_forecast(_wh(spark, folder).table("processed_sales"), horizon, history_days)
+
+
+def customer_segments(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
+    return segments.customer_segments(_wh(spark, folder).table("processed_sales"), k=k)
+
+
+def approx_daily_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_daily_customers(_wh(spark, folder).table("processed_sales"))
+
+
+def approx_sale_total_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_sale_total_quantiles(_wh(spark, folder).table("processed_sales"))
+
+
+def sampled_category_revenue(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    return approx.sampled_category_revenue(_wh(spark, folder).table("processed_sales"), fraction, seed)
