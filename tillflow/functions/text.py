@@ -12,15 +12,16 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfc(values: pd.Series) -> pd.Series:
     """Unicode NFC form of each string; NULL stays NULL."""
     return values.map(lambda s: None if s is None else unicodedata.normalize("NFC", s))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def fold_label(values: pd.Series) -> pd.Series:
     """Surrounding white space removed, lower-cased and NFC-normalised."""
     return values.map(lambda s: None if s is None else unicodedata.normalize("NFC", s.strip().lower()))

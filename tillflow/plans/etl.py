@@ -21,7 +21,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import schemas
@@ -41,6 +41,14 @@ def now_utc() -> datetime:
     return datetime.now(timezone.utc)
 
 
+def str_uuid() -> str:
+    return str(uuid.uuid4())
+
+
+def monotonic() -> float:
+    return time.monotonic()
+
+
 @dataclass
 class RunReport:
     """What a run did: the figures its log row records."""
@@ -54,12 +62,9 @@ class RunReport:
     duration_seconds: float | None = None
 
 
-def _written_rows(wh: Warehouse, name: str, rows: DataFrame, dynamic: bool = False, mode: str = "append") -> int:
-    """Write rows and return how many were really written, counted on the write itself."""
-    obs = Observation(f"written_{uuid.uuid4().hex}")
-    observed = rows.observe(obs, F.count(F.lit(1)).alias("n"))
-    wh.write(name, observed, mode=mode, dynamic=dynamic)
-    return int(obs.get.get("n", 0))
+def _written_rows(wh: Warehouse, name: str, rows: DataFrame) -> int:
+    """Append rows and return how many were really written."""
+    return int(wh.write(name, rows, mode="append", count_rows=True))
 
 
 # Ingestion into the raw table -----------------------------------------------------

@@ -69,6 +69,12 @@ ETL_RUN_LOG = _schema(
 
 CATALOGUE = _schema("product_name STRING, category STRING, base_price DOUBLE")
 
+# Rows accepted into the raw table per sale date, kept current by the ingest stream.
+INGEST_COUNTS = _schema("sale_date DATE, accepted BIGINT, late BIGINT, last_seq BIGINT")
+
+# Per-day totals kept current by the live stream.
+LIVE_DAILY_TOTALS = _schema("sale_date DATE, total_sales DECIMAL(28,2), transaction_count BIGINT, total_quantity BIGINT")
+
 TABLES: dict[str, StructType] = {
     "sales_feed": FEED,
     "raw_sales": RAW_SALES,
@@ -76,6 +82,8 @@ TABLES: dict[str, StructType] = {
     "daily_summary": DAILY_SUMMARY,
     "etl_run_log": ETL_RUN_LOG,
     "catalogue": CATALOGUE,
+    "ingest_counts": INGEST_COUNTS,
+    "live_daily_totals": LIVE_DAILY_TOTALS,
 }
 
 # Storage layout: the column each stored table is partitioned by.
@@ -83,6 +91,8 @@ PARTITION_COLUMN: dict[str, str] = {
     "raw_sales": "sale_date",
     "processed_sales": "sale_date",
     "daily_summary": "summary_date",
+    "ingest_counts": "sale_date",
+    "live_daily_totals": "sale_date",
 }
 
 # The nine business columns of a sale record, in feed order.

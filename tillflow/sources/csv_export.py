@@ -23,23 +23,20 @@ _OPTIONS = {
     "timestampFormat": TIMESTAMP_FORMAT,
     "dateFormat": DATE_FORMAT,
     "encoding": "UTF-8",
-    "nullValue": "",
-    "emptyValue": '""',
 }
 
+# On write, NULL is an unquoted empty field and an empty string a quoted one
+# (""). On read, the NULL marker is a text no field holds, so only an
+# unquoted empty field becomes NULL and "" stays an empty string.
+_WRITE_ONLY = {"nullValue": "", "emptyValue": '""'}
+_READ_ONLY = {"nullValue": "\u0000", "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of CSV files with one header line each."""
-    df.write.mode("errorifexists").options(**_OPTIONS).option("quoteAll", "false").csv(path)
+    df.write.mode("errorifexists").options(**_OPTIONS).options(**_WRITE_ONLY).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an exported folder back with an explicit schema."""
-    return (
-        spark.read.schema(schema)
-        .options(**{k: v for k, v in _OPTIONS.items() if k != "emptyValue"})
-        .option("emptyValue", "")
-        .option("multiLine", "true")
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    return spark.read.schema(schema).options(**_OPTIONS).options(**_READ_ONLY).csv(path)

@@ -10,12 +10,37 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow import schemas
 
 
+# Bound on rows per written file, so a large day is split over several files.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
+def by_partition(df: DataFrame, column: str, spread_by: str | None = None) -> DataFrame:
+    """Cluster rows by their storage partition before a partitioned write.
+
+    Without `spread_by`, the rebalance hint lets adaptive execution size the
+    tasks at run time: small days share a task, so a day is written as few
+    files instead of one file per task and day, and a day larger than the
+    advisory partition size is split over several tasks.
+
+    With `spread_by` (a near-unique column), rows are range-partitioned by
+    (partition column, spread_by) over the session's shuffle partitions: each
+    task writes a contiguous run of days in parallel and a large day spans
+    several tasks. The range bounds come from a sample of the input, so this
+    suits inputs that are cheap to read twice, such as a stored table.
+    """
+    if spread_by is None:
+        return df.hint("rebalance", column)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, F.col(column), F.col(spread_by))
+
+
 class Warehouse:
     """Typed access to the tables under one root folder."""
 
@@ -41,19 +66,30 @@ class Warehouse:
         df = self.spark.read.schema(schema).parquet(self.path(name))
         return df.select(*schema.fieldNames())
 
-    def write(self, name: str, df: DataFrame, mode: str = "append", dynamic: bool = False) -> None:
+    def write(
+        self, name: str, df: DataFrame, mode: str = "append", dynamic: bool = False, spread_by: str | None = None, count_rows: bool = False
+    ) -> int | None:
         """Write rows into a table, laid out by its partition column if it has one.
 
         `dynamic=True` with `mode="overwrite"` replaces only the partitions
-        present in `df`; every other partition survives the write.
+        present in `df`; every other partition survives the write. With
+        `count_rows`, the rows written are counted on the write itself (an
+        observed metric, no second pass) and returned.
         """
-        writer = df.write.mode(mode)
         part = schemas.PARTITION_COLUMN.get(name)
+        if part is not None:
+            df = by_partition(df, part, spread_by)
+        obs = None
+        if count_rows:
+            obs = Observation(f"written_{uuid.uuid4().hex}")
+            df = df.observe(obs, F.count(F.lit(1)).alias("n"))
+        writer = df.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         if part is not None:
             writer = writer.partitionBy(part)
             if dynamic:
                 writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(name))
+        return int(obs.get["n"]) if obs is not None else None
 
     def create_if_absent(self, name: str) -> bool:
         """Create an empty table with the fixed schema if it does not exist.

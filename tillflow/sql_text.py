@@ -3,13 +3,13 @@ what some queries return. Tests run them over the same tables and compare."""
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 _SQL_FOLDERS = ("operators", "plans", "streaming")
 
 
-def reference_sql(name: str) -> str:
-    """The text of `<name>.sql` from the package folder that holds it."""
+def _raw(name: str) -> str:
     for folder in _SQL_FOLDERS:
         f = resources.files(f"tillflow.{folder}").joinpath(f"{name}.sql")
         if f.is_file():
@@ -17,6 +17,18 @@ def reference_sql(name: str) -> str:
     raise KeyError(name)
 
 
+def reference_sql(name: str) -> str:
+    """The text of `<name>.sql`, with each `{other}` placeholder replaced by
+    the query `other.sql` states, so one statement can build on another."""
+    known = set(available())
+
+    def expand(m: re.Match) -> str:
+        inner = m.group(1)
+        return "(\n" + reference_sql(inner).strip().rstrip(";") + "\n)" if inner in known else m.group(0)
+
+    return re.sub(r"\{([a-z_0-9]+)\}", expand, _raw(name))
+
+
 def available() -> list[str]:
     names = []
     for folder in _SQL_FOLDERS:
