@@ -182,8 +182,11 @@ def quarantine_rejects(feed: DataFrame, processed: DataFrame) -> DataFrame:
     """
     raw = with_parsed_values(distinct_arrivals(feed))
     passed = positive_filter()
+    # A maximum ignores copies, so it is taken over the feed as delivered,
+    # without a second deduplication shuffle.
     newest = (
-        raw.where(passed)
+        with_parsed_values(feed.select("ingest_seq", "transaction_id", "quantity", "unit_price", "sale_date"))
+        .where(passed)
         .groupBy("transaction_id")
         .agg(F.max("ingest_seq").alias("_newest_seq"))
         .withColumnRenamed("transaction_id", "_id")
