@@ -19,14 +19,21 @@ def _raw(name: str) -> str:
 
 def reference_sql(name: str) -> str:
     """The text of `<name>.sql`, with each `{other}` placeholder replaced by
-    the query `other.sql` states, so one statement can build on another."""
+    the query `other.sql` states, so one statement can build on another.
+    `{other:table}` states it over `table` in place of the table it reads
+    (sales_feed or processed_sales)."""
     known = set(available())
 
     def expand(m: re.Match) -> str:
-        inner = m.group(1)
-        return "(\n" + reference_sql(inner).strip().rstrip(";") + "\n)" if inner in known else m.group(0)
-
-    return re.sub(r"\{([a-z_0-9]+)\}", expand, _raw(name))
+        inner, table = m.group(1), m.group(2)
+        if inner not in known:
+            return m.group(0)
+        text = reference_sql(inner).strip().rstrip(";")
+        if table:
+            text = re.sub(r"\b(sales_feed|processed_sales)\b", table, text)
+        return "(\n" + text + "\n)"
+
+    return re.sub(r"\{([a-z][a-z_0-9]*)(?::([a-z][a-z_0-9]*))?\}", expand, _raw(name))
 
 
 def available() -> list[str]:
