@@ -27,10 +27,15 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_number(text: Column | str) -> Column:
-    """The finite double written by `text`, or NULL when it is not a number."""
+    """The finite double written by `text`, or NULL when it is not a number.
+
+    The pattern admits only decimal notation (no NaN, infinity or suffixes);
+    Spark's cast trims the same surrounding white space the pattern allows.
+    A value that overflows to infinity is not finite and gives NULL.
+    """
     text = _col(text)
-    value = F.when(text.rlike(NUMBER_PATTERN), F.regexp_extract(text, NUMBER_PATTERN, 1).try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def coerce_quantity(text: Column | str) -> Column:
@@ -47,7 +52,7 @@ def parse_sale_date(text: Column | str) -> Column:
     """The real calendar date written by the first ten characters as
     yyyy-MM-dd, ignoring any time part after them; NULL otherwise."""
     head = F.substring(_col(text), 1, 10)
-    return F.when(head.rlike(ISO_DATE_PATTERN), F.try_to_date(head, "yyyy-MM-dd"))
+    return F.when(head.rlike(ISO_DATE_PATTERN), head.try_cast("date"))
 
 
 def line_total(quantity: Column | str, unit_price: Column | str) -> Column:
