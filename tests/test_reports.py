@@ -89,3 +89,41 @@ def test_kpi_of_missing_date_is_empty(spark, data_dir):
 
     stored = Warehouse(spark, f"{data_dir}/sf0.01").table("daily_summary")
     assert reports.kpi_report(stored, date(1999, 1, 1)).count() == 0
+
+
+def test_report_orders(spark, data_dir):
+    from tillflow.sources.warehouse import Warehouse
+
+    sales = Warehouse(spark, f"{data_dir}/sf0.01").table("processed_sales")
+    as_of = date(2025, 6, 30)
+    by_cat = [(r.sale_date, r.total_sales, r.category) for r in reports.sales_by_category(sales, as_of).collect()]
+    assert by_cat == sorted(by_cat, key=lambda t: (-t[0].toordinal(), -t[1], t[2]))
+    by_reg = [(r.sale_date, r.total_sales, r.region) for r in reports.sales_by_region(sales, as_of).collect()]
+    assert by_reg == sorted(by_reg, key=lambda t: (-t[0].toordinal(), -t[1], t[2]))
+    series = [r.date for r in reports.sales_time_series(sales, as_of).collect()]
+    assert series == sorted(series)
+    for df, key in ((reports.category_totals(sales, as_of), "category"), (reports.region_totals(sales, as_of), "region")):
+        rows = [(r.total_sales, r[key]) for r in df.collect()]
+        assert rows == sorted(rows, key=lambda t: (-t[0], t[1]))
+
+
+def test_views_agree_with_the_shared_aggregate(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from tillflow.sources.warehouse import Warehouse
+
+    sales = Warehouse(spark, f"{data_dir}/sf0.01").table("processed_sales")
+    as_of = date(2025, 6, 30)
+    dcr = summary.day_category_region_totals(sales)
+    per_day = dcr.groupBy(F.col("sale_date").alias("summary_date")).agg(
+        F.sum("total_sales").cast("decimal(28,2)").alias("total_sales"),
+        F.sum("total_quantity").cast("bigint").alias("total_quantity"),
+        F.sum("transaction_count").cast("bigint").alias("transaction_count"),
+    )
+    days = summary.summary_by_date(sales).select("summary_date", "total_sales", "total_quantity", "transaction_count")
+    assert per_day.exceptAll(days).count() == 0 and days.exceptAll(per_day).count() == 0
+    cat_days = reports.sales_by_category(sales, as_of).groupBy("category").agg(F.sum("total_sales").alias("s"))
+    totals = reports.category_totals(sales, as_of).withColumnRenamed("total_sales", "s")
+    assert cat_days.exceptAll(totals).count() == 0
+    window_total = reports.trailing_window(sales, as_of).agg(F.sum("total_amount")).collect()[0][0]
+    assert sum(r.total_sales for r in reports.region_totals(sales, as_of).collect()) == window_total
