@@ -30,7 +30,12 @@ from tillflow.operators.cleaning import clean_sales, distinct_arrivals, oldest_p
 from tillflow.operators.quality import extract_daily_batch
 from tillflow.operators.summary import summary_for_dates
 from tillflow.plans.setup import create_tables
-from tillflow.sources.warehouse import Warehouse
+from tillflow.sources.warehouse import Warehouse, distinct_dates
+
+# A batch with at most this many rows looks its ids up among the stored ids by
+# broadcasting them (about 50 MB of ids): the stored id column is then scanned
+# but never shuffled. Larger batches leave the join strategy to Spark.
+BROADCAST_LOOKUP_ROWS = 1_000_000
 
 SUCCESS = "SUCCESS"
 COMPLETED = "COMPLETED"
@@ -87,8 +92,7 @@ def ingest_feed(wh: Warehouse, feed: DataFrame) -> int:
     """Append accepted feed rows whose id the raw table does not hold yet.
     Returns the rows really inserted; a replay inserts nothing."""
     wh.create_if_absent("raw_sales")
-    stored = wh.table("raw_sales").select("transaction_id")
-    new = ingest_candidates(feed).join(stored, "transaction_id", "left_anti")
+    new = ingest_candidates(feed).join(stored_ids(wh, "raw_sales"), "transaction_id", "left_anti")
     return _written_rows(wh, "raw_sales", new)
 
 
@@ -105,32 +109,59 @@ def loadable_rows(cleaned: DataFrame, stored: DataFrame, run_ts: datetime) -> Da
     )
 
 
-def load_processed(wh: Warehouse, cleaned: DataFrame, run_ts: datetime) -> int:
-    """Append new cleaned sales to processed_sales; stored rows never change."""
+def stored_ids(wh: Warehouse, name: str, lookup: DataFrame | None = None) -> DataFrame:
+    """The ids stored in a table; with `lookup` (the ids of a small batch),
+    only those of them that are stored.
+
+    The lookup is a semi join of the stored id column with the broadcast batch
+    ids. Its result is at most the batch's size, so the anti join that follows
+    is a small join, and the stored ids are never shuffled.
+    """
+    ids = wh.table(name).select("transaction_id")
+    if lookup is None:
+        return ids
+    wanted = lookup.select("transaction_id").where(F.col("transaction_id").isNotNull()).distinct()
+    return ids.join(F.broadcast(wanted), "transaction_id", "left_semi")
+
+
+def load_processed(wh: Warehouse, cleaned: DataFrame, run_ts: datetime, lookup: DataFrame | None = None) -> int:
+    """Append new cleaned sales to processed_sales; stored rows never change.
+
+    `lookup` may name the ids of a batch known to be small (for example the
+    raw rows the cleaned ones came from); see `stored_ids`.
+    """
     wh.create_if_absent("processed_sales")
-    rows = loadable_rows(cleaned, wh.table("processed_sales"), run_ts)
+    rows = loadable_rows(cleaned, stored_ids(wh, "processed_sales", lookup), run_ts)
     return _written_rows(wh, "processed_sales", rows)
 
 
 # Day summaries -----------------------------------------------------------------------------
 
 
-def upsert_daily_summary(wh: Warehouse, dates: DataFrame, run_ts: datetime) -> None:
-    """Recompute the summaries of `dates` (column summary_date) from all stored
-    sales and replace those rows; other dates keep their stored rows."""
+def upsert_daily_summary(wh: Warehouse, dates: DataFrame | list, run_ts: datetime) -> list:
+    """Recompute the summaries of `dates` from all stored sales of those dates
+    and replace their rows; other dates keep their stored rows.
+
+    `dates` is a list of dates or a DataFrame with column summary_date. Only
+    the partitions of those dates are read and rewritten. Returns the dates.
+    """
     wh.create_if_absent("daily_summary")
-    rows = summary_for_dates(wh.table("processed_sales"), dates).select(
+    days = dates if isinstance(dates, list) else distinct_dates(dates, "summary_date")
+    if not days:
+        return days
+    wh.create_if_absent("processed_sales")
+    rows = summary_for_dates(wh.table_for_dates("processed_sales", days), days).select(
         *schemas.SUMMARY_COLUMNS,
         F.lit(run_ts).cast("timestamp").alias("created_at"),
         F.lit(run_ts).cast("timestamp").alias("updated_at"),
     )
     wh.write("daily_summary", rows.select(*schemas.DAILY_SUMMARY.fieldNames()), mode="overwrite", dynamic=True)
+    return days
 
 
-def stored_summaries(wh: Warehouse, dates: DataFrame) -> DataFrame:
+def stored_summaries(wh: Warehouse, dates: list) -> DataFrame:
     """The stored summary rows of `dates`, in summary column order."""
-    wanted = dates.select("summary_date").distinct()
-    return wh.table("daily_summary").join(wanted, "summary_date", "left_semi").select(*schemas.SUMMARY_COLUMNS)
+    return wh.table_for_dates("daily_summary", dates).select(*schemas.SUMMARY_COLUMNS)
 
 
 # Run log ---------------------------------------------------------------------------------------
@@ -167,7 +198,7 @@ def _run(
 ) -> tuple[RunReport, DataFrame | None]:
     """Extract, clean, load, summarise and log one run.
 
-    Returns the report and the DataFrame of summarised dates (None when the
+    Returns the report and the list of summarised dates (None when the
     extract was empty). A failure is logged as FAILED and re-raised.
     """
     run_ts = run_ts or now_utc()
@@ -182,10 +213,11 @@ def _run(
             report.status = COMPLETED
             report.records_inserted = 0
             return report, None
-        report.records_inserted = load_processed(wh, clean_sales(batch), run_ts)
+        small = report.records_processed <= BROADCAST_LOOKUP_ROWS
+        report.records_inserted = load_processed(wh, clean_sales(batch), run_ts, lookup=batch if small else None)
         if after_load is not None:
             after_load()
-        dates = batch.select(parse_sale_date("sale_date").alias("summary_date")).where(F.col("summary_date").isNotNull()).distinct()
+        dates = distinct_dates(batch.select(parse_sale_date("sale_date").alias("summary_date")), "summary_date")
         upsert_daily_summary(wh, dates, run_ts)
         report.status = SUCCESS
         return report, dates
@@ -221,10 +253,7 @@ def run_daily_etl(
         return extract_daily_batch(feed, as_of, max_rows, ordered=False)
 
     report, dates = _run(wh, extract, run_ts, after_load)
-    wanted = wh.spark.createDataFrame([(as_of,)], "summary_date date")
-    if dates is None:
-        return report, wanted.where(F.lit(False)).join(wh.table("daily_summary"), "summary_date").select(*schemas.SUMMARY_COLUMNS)
-    return report, stored_summaries(wh, wanted)
+    return report, stored_summaries(wh, [] if dates is None else [as_of])
 
 
 def run_backfill(wh: Warehouse, feed: DataFrame, run_ts: datetime | None = None) -> tuple[RunReport, DataFrame]:
@@ -236,9 +265,7 @@ def run_backfill(wh: Warehouse, feed: DataFrame, run_ts: datetime | None = None)
         return feed.where(parse_sale_date("sale_date").isNotNull()).select(*cols)
 
     report, dates = _run(wh, extract, run_ts, None)
-    if dates is None:
-        return report, wh.table("daily_summary").where(F.lit(False)).select(*schemas.SUMMARY_COLUMNS)
-    return report, stored_summaries(wh, dates)
+    return report, stored_summaries(wh, dates or [])
 
 
 class StoppedAfterLoad(RuntimeError):

@@ -56,6 +56,15 @@ class Warehouse:
         p = jvm.org.apache.hadoop.fs.Path(self.path(name))
         return p, p.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def table_for_dates(self, name: str, dates: list) -> DataFrame:
+        """The rows of a date-partitioned table for the given dates only.
+
+        The dates are literals on the partition column, so the scan lists and
+        reads only those partitions (static partition pruning).
+        """
+        part = schemas.PARTITION_COLUMN[name]
+        return self.table(name).where(F.col(part).isin(list(dates)))
+
     def exists(self, name: str) -> bool:
         p, fs = self._fs_path(name)
         return bool(fs.exists(p))
@@ -102,6 +111,17 @@ class Warehouse:
         return True
 
 
+def distinct_dates(df: DataFrame, column: str) -> list:
+    """The distinct non-NULL dates of a column, sorted.
+
+    The result is bounded by the calendar days the rows cover (a few
+    thousand at most), not by the number of rows, so it may reach the driver;
+    jobs use it to prune date-partitioned tables to the days they touch.
+    """
+    rows = df.select(F.col(column).alias("d")).where(F.col("d").isNotNull()).distinct().collect()
+    return sorted(r.d for r in rows)
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (spark.checkpoint.dir).
 

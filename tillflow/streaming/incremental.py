@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow import schemas
 from tillflow.operators.cleaning import clean_sales, distinct_arrivals
 from tillflow.plans import etl
-from tillflow.sources.warehouse import Warehouse
+from tillflow.sources.warehouse import Warehouse, distinct_dates
 from tillflow.streaming.ingest import append_new_raw
 
 
@@ -40,9 +40,9 @@ def etl_batch(wh: Warehouse, batch: DataFrame) -> etl.RunReport:
         winners = candidates.join(stored, ["transaction_id", "ingest_seq"], "left_semi").withColumn(
             "sale_date", F.col("sale_date").cast("string")
         )
-        report.records_inserted = etl.load_processed(wh, clean_sales(winners), run_ts)
-        dates = candidates.select(F.col("sale_date").alias("summary_date")).distinct()
-        etl.upsert_daily_summary(wh, dates, run_ts)
+        small = report.records_processed <= etl.BROADCAST_LOOKUP_ROWS
+        report.records_inserted = etl.load_processed(wh, clean_sales(winners), run_ts, lookup=winners if small else None)
+        etl.upsert_daily_summary(wh, distinct_dates(candidates, "sale_date"), run_ts)
         candidates.unpersist()
         report.status = etl.SUCCESS if report.records_processed else etl.COMPLETED
         return report

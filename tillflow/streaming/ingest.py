@@ -20,15 +20,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.dates import utc_date
 from tillflow.plans import etl
-from tillflow.sources.warehouse import Warehouse
+from tillflow.sources.warehouse import Warehouse, distinct_dates
 
 # A row is late when it arrived more than this many days after its sale date.
 LATE_AFTER_DAYS = 1
 
 
-def ingest_counts_for(raw: DataFrame, dates: DataFrame) -> DataFrame:
-    """Accepted rows, late rows and the highest ingest_seq per requested date."""
-    rows = raw.join(dates.select("sale_date").distinct(), "sale_date", "left_semi")
+def ingest_counts_for(raw: DataFrame) -> DataFrame:
+    """Accepted rows, late rows and the highest ingest_seq per date of `raw`."""
+    rows = raw
     late = F.datediff(utc_date("created_at"), F.col("sale_date")) > LATE_AFTER_DAYS
     return rows.groupBy("sale_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("accepted"),
@@ -38,8 +38,10 @@ def ingest_counts_for(raw: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def append_new_raw(wh: Warehouse, candidates: DataFrame) -> None:
-    """Append the candidates whose id the raw table does not hold yet."""
-    stored = wh.table("raw_sales").select("transaction_id")
+    """Append the (persisted) candidates whose id the raw table does not hold yet.
+    A micro-batch small enough looks its ids up with a broadcast."""
+    small = candidates.count() <= etl.BROADCAST_LOOKUP_ROWS
+    stored = etl.stored_ids(wh, "raw_sales", candidates if small else None)
     wh.write("raw_sales", candidates.join(stored, "transaction_id", "left_anti"))
 
 
@@ -48,9 +50,10 @@ def ingest_batch(wh: Warehouse, batch: DataFrame) -> None:
     candidates = etl.ingest_candidates(batch).persist()
     try:
         append_new_raw(wh, candidates)
-        dates = candidates.select("sale_date").distinct()
-        counts = ingest_counts_for(wh.table("raw_sales"), dates)
-        wh.write("ingest_counts", counts.select("accepted", "late", "last_seq", "sale_date"), mode="overwrite", dynamic=True)
+        dates = distinct_dates(candidates, "sale_date")
+        if dates:
+            counts = ingest_counts_for(wh.table_for_dates("raw_sales", dates))
+            wh.write("ingest_counts", counts.select("accepted", "late", "last_seq", "sale_date"), mode="overwrite", dynamic=True)
     finally:
         candidates.unpersist()
 
