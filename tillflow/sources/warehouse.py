@@ -125,18 +125,20 @@ def distinct_dates(df: DataFrame, column: str) -> list:
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (spark.checkpoint.dir).
 
-    Jobs that must materialise tables of their own write them below it. In
-    local mode, when nothing is configured, a fresh local folder is used.
+    Jobs that must materialise tables of their own write them below it, and
+    `DataFrame.checkpoint()` writes there. In local mode, when nothing is
+    configured, a fresh local folder is used.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for warehouse scratch space")
         import tempfile
 
         root = tempfile.mkdtemp(prefix="tillflow-")
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
