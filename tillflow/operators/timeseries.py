@@ -205,3 +205,32 @@ def daily_revenue_forecast(
     )
 
 
+
+
+def monthly_category_revenue(processed: DataFrame) -> DataFrame:
+    """Revenue, sales and units per calendar month and category, with the
+    growth over the category's previous calendar month.
+
+    growth = revenue / previous month's revenue - 1, NULL when the category
+    had no sales in the previous month. The lag runs per category over at most
+    one row per month.
+    """
+    from pyspark.sql.window import Window
+
+    monthly = processed.groupBy(F.trunc("sale_date", "month").alias("month"), "category").agg(
+        F.sum("total_amount").cast("decimal(28,2)").alias("revenue"),
+        F.count(F.lit(1)).cast("bigint").alias("transaction_count"),
+        F.sum("quantity").cast("bigint").alias("total_quantity"),
+    )
+    prev = Window.partitionBy("category").orderBy("month")
+    return (
+        monthly.withColumn("_prev_month", F.lag("month").over(prev))
+        .withColumn("_prev_revenue", F.lag("revenue").over(prev))
+        .select(
+            "month", "category", "revenue", "transaction_count", "total_quantity",
+            F.when(
+                (F.col("_prev_month") == F.add_months("month", -1)) & (F.col("_prev_revenue") != 0),
+                F.col("revenue").cast("double") / F.col("_prev_revenue").cast("double") - 1,
+            ).alias("growth"),
+        )
+    )

@@ -249,3 +249,11 @@ def approx_sale_total_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_category_revenue(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     return approx.sampled_category_revenue(_wh(spark, folder).table("processed_sales"), fraction, seed)
+
+
+def monthly_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.monthly_category_revenue(_wh(spark, folder).table("processed_sales"))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_cohort_retention(_wh(spark, folder).table("processed_sales"))
