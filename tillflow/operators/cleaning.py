@@ -176,25 +176,24 @@ def quarantine_rejects(feed: DataFrame, processed: DataFrame) -> DataFrame:
     """Every arrival that cleaning or loading rejects, with the first rule that did.
 
     Reasons, in order: bad_quantity_or_price, superseded (a newer arrival of the
-    id passed the first rule), invalid, missing_field (NULL sale_time), and
-    already_loaded (the id is stored). The newest passing arrival per id is found
-    with a partial aggregate and joined back, so hot ids stay spread out.
+    id passed the first rule; arrivals without an id count as one id),
+    invalid, missing_field (NULL sale_time), and already_loaded (the id is
+    stored). The newest passing arrival per id comes from a partial aggregate
+    joined back on the id. Arrivals without an id, which could be many, are
+    joined to their single newest number by a one-row broadcast instead, so
+    they never meet in one join partition.
     """
     raw = with_parsed_values(distinct_arrivals(feed))
     passed = positive_filter()
     # A maximum ignores copies, so it is taken over the feed as delivered,
     # without a second deduplication shuffle.
-    newest = (
-        with_parsed_values(feed.select("ingest_seq", "transaction_id", "quantity", "unit_price", "sale_date"))
-        .where(passed)
-        .groupBy("transaction_id")
-        .agg(F.max("ingest_seq").alias("_newest_seq"))
-        .withColumnRenamed("transaction_id", "_id")
-    )
+    passing = with_parsed_values(feed.select("ingest_seq", "transaction_id", "quantity", "unit_price", "sale_date")).where(passed)
+    newest = passing.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(F.max("ingest_seq").alias("_newest_seq"))
+    newest_without_id = passing.where(F.col("transaction_id").isNull()).agg(F.max("ingest_seq").alias("_newest_seq"))
+    with_id = raw.where(F.col("transaction_id").isNotNull()).join(newest, "transaction_id", "left")
+    without_id = raw.where(F.col("transaction_id").isNull()).crossJoin(F.broadcast(newest_without_id))
     loaded = processed.select(F.col("transaction_id").alias("_loaded_id")).withColumn("_loaded", F.lit(True))
-    tagged = raw.join(newest, raw["transaction_id"].eqNullSafe(newest["_id"]), "left").join(
-        loaded, raw["transaction_id"] == loaded["_loaded_id"], "left"
-    )
+    tagged = with_id.unionByName(without_id).join(loaded, F.col("transaction_id") == F.col("_loaded_id"), "left")
     reason = (
         F.when(~passed, F.lit("bad_quantity_or_price"))
         .when(F.col("ingest_seq") < F.col("_newest_seq"), F.lit("superseded"))

@@ -195,18 +195,24 @@ def _run(
     extract: Callable[[], DataFrame],
     run_ts: datetime | None,
     after_load: Callable[[], None] | None,
-) -> tuple[RunReport, DataFrame | None]:
+    cache_batch: bool = False,
+) -> tuple[RunReport, list | None]:
     """Extract, clean, load, summarise and log one run.
 
     Returns the report and the list of summarised dates (None when the
     extract was empty). A failure is logged as FAILED and re-raised.
+    `cache_batch` keeps a one-day extract in executor memory (spilling to
+    disk) while the run reads it several times.
     """
     run_ts = run_ts or now_utc()
     report = RunReport(run_id=str(uuid.uuid4()), run_ts=run_ts, status=FAILED)
     started = time.monotonic()
     create_tables(wh)
+    batch = None
     try:
         batch = extract()
+        if cache_batch:
+            batch = batch.persist()
         # Copies of one arrival count once; only the arrival number is shuffled.
         report.records_processed = distinct_arrivals(batch.select("ingest_seq")).count()
         if report.records_processed == 0:
@@ -228,6 +234,8 @@ def _run(
     finally:
         report.duration_seconds = max(time.monotonic() - started, 1e-6)
         log_run(wh, report)
+        if cache_batch and batch is not None:
+            batch.unpersist()
 
 
 def run_daily_etl(
@@ -252,7 +260,7 @@ def run_daily_etl(
             return feed.where(F.col("sale_date").startswith(as_of.isoformat())).select(*cols)
         return extract_daily_batch(feed, as_of, max_rows, ordered=False)
 
-    report, dates = _run(wh, extract, run_ts, after_load)
+    report, dates = _run(wh, extract, run_ts, after_load, cache_batch=True)
     return report, stored_summaries(wh, [] if dates is None else [as_of])
 
 

@@ -142,11 +142,6 @@ def distinct_categories(spark: SparkSession, folder: str) -> DataFrame:
 # Feed health ----------------------------------------------------------------------
 
 
-def quarantine_view(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark, folder)
-    return cleaning.quarantine_rejects(wh.table("sales_feed"), wh.table("processed_sales"))
-
-
 def feed_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.feed_column_profile(_wh(spark, folder).table("sales_feed"))
 
