@@ -100,3 +100,20 @@ def test_live_totals_without_lateness_limit_equal_batch(spark, feed_parts, scrat
         F.sum("total_amount").cast("decimal(28,2)").alias("total_sales"), F.count(F.lit(1)).alias("transaction_count")
     )
     assert _same(got, expected)
+
+
+def test_live_totals_drop_rows_later_than_the_bound(spark, scratch):
+    from tests.batches import feed_df, sale
+
+    source = f"{scratch}/incoming"
+    wh = Warehouse(spark, f"{scratch}/wh")
+    # Made-up arrivals: two recent sales, then one dated ten days before them.
+    feed_df(spark, [sale(1, "L1", price="5.00"), sale(2, "L2", price="7.00")], day="2024-06-26").write.parquet(f"{source}/a")
+    feed_df(spark, [sale(3, "L3", price="9.00")], day="2024-06-16").write.parquet(f"{source}/b")
+    feed = spark.readStream.schema(schemas.FEED).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(source)
+    live_totals.start_live_totals(wh, feed, f"{scratch}/ckpt", lateness="2 days").awaitTermination()
+    got = {r.sale_date: (r.total_sales, r.transaction_count) for r in wh.table("live_daily_totals").collect()}
+    from datetime import date
+    from decimal import Decimal
+
+    assert got == {date(2024, 6, 26): (Decimal("12.00"), 2)}

@@ -190,10 +190,19 @@ def quarantine_rejects(feed: DataFrame, processed: DataFrame) -> DataFrame:
     passing = with_parsed_values(feed.select("ingest_seq", "transaction_id", "quantity", "unit_price", "sale_date")).where(passed)
     newest = passing.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(F.max("ingest_seq").alias("_newest_seq"))
     newest_without_id = passing.where(F.col("transaction_id").isNull()).agg(F.max("ingest_seq").alias("_newest_seq"))
-    with_id = raw.where(F.col("transaction_id").isNotNull()).join(newest, "transaction_id", "left")
-    without_id = raw.where(F.col("transaction_id").isNull()).crossJoin(F.broadcast(newest_without_id))
     loaded = processed.select(F.col("transaction_id").alias("_loaded_id")).withColumn("_loaded", F.lit(True))
-    tagged = with_id.unionByName(without_id).join(loaded, F.col("transaction_id") == F.col("_loaded_id"), "left")
+    with_id = (
+        raw.where(F.col("transaction_id").isNotNull())
+        .join(newest, "transaction_id", "left")
+        .join(loaded, F.col("transaction_id") == F.col("_loaded_id"), "left")
+        .drop("_loaded_id")
+    )
+    without_id = (
+        raw.where(F.col("transaction_id").isNull())
+        .crossJoin(F.broadcast(newest_without_id))
+        .withColumn("_loaded", F.lit(None).cast("boolean"))
+    )
+    tagged = with_id.unionByName(without_id)
     reason = (
         F.when(~passed, F.lit("bad_quantity_or_price"))
         .when(F.col("ingest_seq") < F.col("_newest_seq"), F.lit("superseded"))

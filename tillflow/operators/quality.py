@@ -98,7 +98,9 @@ def unknown_product_names(feed: DataFrame, catalogue: DataFrame) -> DataFrame:
 def category_mismatch(feed: DataFrame, catalogue: DataFrame) -> DataFrame:
     """(product, category) pairs of the feed whose category the catalogue does
     not list for that product, with the categories it does list."""
-    rows = distinct_arrivals(feed.select("ingest_seq", "product_name", "category")).where(F.col("category").isNotNull())
+    rows = distinct_arrivals(feed.select("ingest_seq", "product_name", "category")).where(
+        F.col("category").isNotNull() & F.col("product_name").isNotNull()
+    )
     pairs = catalogue.select("product_name", "category").distinct()
     listed = pairs.groupBy("product_name").agg(
         F.concat_ws("|", F.array_sort(F.collect_set("category"))).alias("catalogue_categories")
@@ -203,10 +205,15 @@ def late_arrivals(feed: DataFrame, lag_days: int = 1) -> DataFrame:
 
 
 def unseen_transactions(feed: DataFrame, processed: DataFrame) -> DataFrame:
-    """Arrivals whose id is not stored among loaded sales on any date. A NULL id
-    matches nothing, so such rows are kept."""
+    """Arrivals whose id is not stored among loaded sales on any date.
+
+    A NULL id matches nothing, so such rows are kept; they bypass the join,
+    which would otherwise hash all of them into one partition.
+    """
+    rows = distinct_arrivals(feed)
     stored = processed.select("transaction_id")
-    return distinct_arrivals(feed).join(stored, "transaction_id", "left_anti").select(*feed.columns)
+    with_id = rows.where(F.col("transaction_id").isNotNull()).join(stored, "transaction_id", "left_anti")
+    return with_id.select(*feed.columns).unionByName(rows.where(F.col("transaction_id").isNull()).select(*feed.columns))
 
 
 def ids_already_loaded(feed: DataFrame, processed: DataFrame) -> DataFrame:
