@@ -122,3 +122,43 @@ def test_forecast_shape(sales):
     pdf = fc.toPandas()
     assert len(pdf) <= pairs * 14 and (pdf.forecast_revenue >= 0).all()
     assert pdf.groupby(["category", "region"]).size().max() == 14
+
+
+def test_forecast_matches_brute_force(sales):
+    hist_days, horizon = 56, 7
+    fc = timeseries.daily_revenue_forecast(sales, horizon=horizon, history_days=hist_days).toPandas()
+    pdf = sales.select("category", "region", "sale_date", F.col("total_amount").cast("double").alias("t")).toPandas()
+    pdf["sale_date"] = pd.to_datetime(pdf["sale_date"])
+    end = pdf["sale_date"].max()
+    start = end - pd.Timedelta(days=hist_days - 1)
+    days = pd.date_range(start, end, freq="D")
+    window = pdf[pdf.sale_date >= start]
+    series = window.groupby(["category", "region"]).size().sort_values(ascending=False).index[:4]
+    x = np.arange(hist_days)
+    for cat, reg in series:
+        y = window[(window.category == cat) & (window.region == reg)].groupby("sale_date")["t"].sum().reindex(days, fill_value=0.0).to_numpy()
+        slope, intercept = np.polyfit(x, y, 1)
+        resid = y - (intercept + slope * x)
+        effect = pd.Series(resid).groupby(days.dayofweek).mean()
+        got = fc[(fc.category == cat) & (fc.region == reg)].sort_values("forecast_date")
+        assert len(got) == horizon
+        for _, row in got.iterrows():
+            d = pd.Timestamp(row.forecast_date)
+            xi = (d - start).days
+            want = max(0.0, intercept + slope * xi + effect[d.dayofweek])
+            assert math.isclose(row.forecast_revenue, want, rel_tol=1e-6, abs_tol=1e-6)
+
+
+def test_segments_are_a_settled_clustering(sales):
+    pdf = segments.customer_segments(sales, k=4).toPandas()
+    feats = np.column_stack([
+        pdf.recency_days.astype(float),
+        np.log1p(pdf.frequency.astype(float)),
+        np.log1p(pdf.monetary.astype(float).clip(lower=0)),
+    ])
+    z = (feats - feats.mean(axis=0)) / feats.std(axis=0, ddof=1)
+    centres = np.vstack([z[pdf.segment.to_numpy() == s].mean(axis=0) for s in sorted(pdf.segment.unique())])
+    nearest = np.argmin(((z[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2), axis=1) + 1
+    ranked = {s: i + 1 for i, s in enumerate(sorted(pdf.segment.unique()))}
+    assigned = pdf.segment.map(ranked).to_numpy()
+    assert (nearest == assigned).mean() > 0.99

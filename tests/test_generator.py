@@ -43,8 +43,8 @@ def test_same_parameters_same_rows_whatever_the_layout(spark, data_dir):
 def test_generated_batch_ingests_and_loads(spark, data_dir, scratch):
     cat = Warehouse(spark, f"{data_dir}/sf0.001").table("catalogue")
     wh = Warehouse(spark, scratch)
-    batch = generate_sales(cat, 200, date(2025, 6, 30), seed=1, first_seq=1).withColumn("created_at", F.current_timestamp())
-    inserted = etl.ingest_feed(wh, batch)
+    batch = generate_sales(cat, 200, date(2025, 6, 30), seed=1, first_seq=1)
+    inserted = etl.ingest_generated(wh, batch)
     assert inserted == batch.select("transaction_id").distinct().count()
-    report, summary = etl.run_daily_etl(wh, batch, date(2025, 6, 30))
+    report, summary = etl.run_daily_etl(wh, batch.withColumn("created_at", F.current_timestamp()), date(2025, 6, 30))
     assert report.records_inserted == inserted and summary.collect()[0].transaction_count == inserted

@@ -10,6 +10,7 @@ from tillflow.operators import quality
 
 
 def _catalogue(spark):
+    # A made-up catalogue for these tests.
     rows = [("Café Apron", "Apparel", 18.20), ("Gift Card", "Electronics", 25.0), ("Gift Card", "Toys", 50.0), ("Mouse", "Electronics", 25.5)]
     return spark.createDataFrame(rows, "product_name string, category string, base_price double")
 

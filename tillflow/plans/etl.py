@@ -96,6 +96,13 @@ def ingest_feed(wh: Warehouse, feed: DataFrame) -> int:
     return _written_rows(wh, "raw_sales", new)
 
 
+def ingest_generated(wh: Warehouse, batch: DataFrame, arrived: datetime | None = None) -> int:
+    """Append a generated batch (no arrival time of its own) to the raw table
+    under the ingest rules, stamped as arrived at `arrived` (default now)."""
+    stamped = batch.withColumn("created_at", F.lit(arrived or now_utc()).cast("timestamp"))
+    return ingest_feed(wh, stamped)
+
+
 # Loading cleaned sales ---------------------------------------------------------------
 
 

@@ -124,15 +124,26 @@ def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def generate_sales(
-    spark: SparkSession, folder: str, count: int = 100, as_of: date = DEFAULT_AS_OF, seed: int = 0, first_seq: int | None = None
+    spark: SparkSession,
+    folder: str,
+    count: int = 100,
+    as_of: date = DEFAULT_AS_OF,
+    seed: int = 0,
+    first_seq: int | None = None,
+    ingest_into: Warehouse | None = None,
 ) -> DataFrame:
     """A synthetic batch from the catalogue. Numbering continues after the
-    feed's highest ingest_seq unless first_seq is given."""
+    feed's highest ingest_seq unless first_seq is given. With `ingest_into`,
+    the batch is also appended to that warehouse's raw table under the ingest
+    rules."""
     source = Warehouse(spark, folder)
     if first_seq is None:
         top = source.table("sales_feed").agg(F.max("ingest_seq")).collect()[0][0]
         first_seq = (top or 0) + 1
-    return generate_rows(source.table("catalogue"), count, as_of, seed, first_seq)
+    batch = generate_rows(source.table("catalogue"), count, as_of, seed, first_seq)
+    if ingest_into is not None:
+        etl.ingest_generated(ingest_into, batch)
+    return batch
 
 
 def dashboard_refresh(
