@@ -55,3 +55,11 @@ def test_summary_shuffles_fact_rows_once(spark, data_dir):
     # One aggregate over the fact rows, reused by totals and both leaders.
     assert _plan(df).count("Scan parquet") <= 3
     assert "ReusedExchange" in _plan(df) or plan.count("Relation") <= 3
+
+
+def test_command_line_lists_every_job():
+    from tillflow.__main__ import find_query, query_names
+
+    names = query_names()
+    assert {"clean_sales", "daily_etl", "incremental_etl", "summary_by_date"} <= set(names)
+    assert all(callable(find_query(n)) for n in names)
