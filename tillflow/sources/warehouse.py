@@ -59,11 +59,28 @@ class Warehouse:
     def table_for_dates(self, name: str, dates: list) -> DataFrame:
         """The rows of a date-partitioned table for the given dates only.
 
-        The dates are literals on the partition column, so the scan lists and
-        reads only those partitions (static partition pruning).
+        Only the folders of those dates are listed and read: one glob over
+        the table folder finds the ones that exist, and they are read with
+        the table folder as base path, so the partition column still comes
+        from the folder names. A daily run therefore never lists the years
+        of other partitions. A table stored as a single file is filtered.
         """
         part = schemas.PARTITION_COLUMN[name]
-        return self.table(name).where(F.col(part).isin(list(dates)))
+        schema = schemas.TABLES[name]
+        days = sorted(set(dates))
+        if not days:
+            return self.spark.createDataFrame([], schema)
+        jvm = self.spark._jvm
+        base, fs = self._fs_path(name)
+        if not fs.exists(base) or not fs.getFileStatus(base).isDirectory():
+            return self.table(name).where(F.col(part).isin(days))
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/{part}={{{','.join(str(d) for d in days)}}}")
+        found = fs.globStatus(pattern) or []
+        paths = [st.getPath().toString() for st in found if st.isDirectory()]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        df = self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*paths)
+        return df.select(*schema.fieldNames()).where(F.col(part).isin(days))
 
     def exists(self, name: str) -> bool:
         p, fs = self._fs_path(name)
