@@ -87,9 +87,13 @@ def test_incremental_etl_equals_one_batch(spark, feed_parts, scratch):
 def test_live_totals_without_lateness_limit_equal_batch(spark, feed_parts, scratch):
     folder, feed = feed_parts
     source = f"{scratch}/incoming"
-    for i in range(PARTS):
-        _stage(spark, folder, i, source)
     wh = Warehouse(spark, f"{scratch}/wh")
+    for i in range(2):
+        _stage(spark, folder, i, source)
+    live_totals.start_live_totals(wh, feed_stream(spark, source, max_files_per_trigger=1), f"{scratch}/ckpt", lateness="3650 days").awaitTermination()
+    # Restart from the checkpoint after more files arrived: state carries over.
+    for i in range(2, PARTS):
+        _stage(spark, folder, i, source)
     live_totals.start_live_totals(wh, feed_stream(spark, source, max_files_per_trigger=1), f"{scratch}/ckpt", lateness="3650 days").awaitTermination()
     got = wh.table("live_daily_totals").select("sale_date", "total_sales", "transaction_count")
     from tillflow.operators.cleaning import oldest_per_key, positive_filter, validity_filter, with_parsed_values
