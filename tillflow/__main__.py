@@ -53,7 +53,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if not args.folder:
         parser.error("folder is required")
-    spark = SparkSession.builder.appName(f"tillflow-{args.query}").config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"tillflow-{args.query}")
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     df = find_query(args.query)(spark, args.folder)
     if args.output:
         df.write.mode("errorifexists").parquet(args.output)
