@@ -129,3 +129,14 @@ def test_backfill_summarises_every_extracted_date(spark, scratch):
     got = {r.summary_date: r.transaction_count for r in summary.collect()}
     assert got == {date(2024, 6, 25): 1, AS_OF: 7}
     assert report.records_processed == 18
+
+
+def test_daily_run_from_the_raw_partition(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    feed = feed_df(spark, DIRTY).unionByName(feed_df(spark, [sale(100, "Z1")], day="2024-06-25"))
+    etl.ingest_feed(wh, feed)
+    batch = etl.raw_days(wh, [AS_OF])
+    files = batch.inputFiles()
+    assert files and all("/sale_date=2024-06-26/" in f for f in files)
+    report, summary = etl.run_daily_etl(wh, batch, AS_OF)
+    assert report.records_processed == 11 and summary.collect()[0].total_sales == Decimal("2560.04")

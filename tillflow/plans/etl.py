@@ -103,6 +103,17 @@ def ingest_generated(wh: Warehouse, batch: DataFrame, arrived: datetime | None =
     return ingest_feed(wh, stamped)
 
 
+def raw_days(wh: Warehouse, dates: list) -> DataFrame:
+    """Raw rows of the given days, shaped as the feed (sale_date as text).
+
+    Reads only those days' partitions of raw_sales, so a daily run over an
+    ingested warehouse touches one day of raw data instead of scanning the
+    whole feed.
+    """
+    rows = wh.table_for_dates("raw_sales", dates)
+    return rows.withColumn("sale_date", F.col("sale_date").cast("string")).select(*schemas.FEED.fieldNames())
+
+
 # Loading cleaned sales ---------------------------------------------------------------
 
 
