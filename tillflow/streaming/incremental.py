@@ -36,13 +36,16 @@ def etl_batch(wh: Warehouse, batch: DataFrame) -> etl.RunReport:
         report.records_processed = distinct_arrivals(batch.select("ingest_seq")).count()
         candidates = etl.ingest_candidates(batch).persist()
         append_new_raw(wh, candidates)
-        stored = wh.table("raw_sales").select("transaction_id", "ingest_seq")
+        # A stored winner is the batch's own row, so it lies under that row's
+        # sale date: only the batch's days of the raw table are read.
+        dates = distinct_dates(candidates, "sale_date")
+        stored = wh.table_for_dates("raw_sales", dates).select("transaction_id", "ingest_seq")
         winners = candidates.join(stored, ["transaction_id", "ingest_seq"], "left_semi").withColumn(
             "sale_date", F.col("sale_date").cast("string")
         )
         small = report.records_processed <= etl.BROADCAST_LOOKUP_ROWS
         report.records_inserted = etl.load_processed(wh, clean_sales(winners), run_ts, lookup=winners if small else None)
-        etl.upsert_daily_summary(wh, distinct_dates(candidates, "sale_date"), run_ts)
+        etl.upsert_daily_summary(wh, dates, run_ts)
         candidates.unpersist()
         report.status = etl.SUCCESS if report.records_processed else etl.COMPLETED
         return report
