@@ -95,6 +95,9 @@ PARTITION_COLUMN: dict[str, str] = {
     "live_daily_totals": "sale_date",
 }
 
+# Tables holding one row per partition value: their writes cannot be skewed.
+ONE_ROW_PER_PARTITION = {"daily_summary", "ingest_counts", "live_daily_totals"}
+
 # The nine business columns of a sale record, in feed order.
 BUSINESS_COLUMNS = [
     "transaction_id", "product_name", "category", "quantity", "unit_price",

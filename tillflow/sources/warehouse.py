@@ -17,6 +17,10 @@ from pyspark.sql.types import StructType
 from tillflow import schemas
 
 
+# Up to this many dates, their partition folders are listed one by one
+# instead of listing the whole table.
+MAX_LISTED_DATES = 64
+
 # Bound on rows per written file, so a large day is split over several files.
 MAX_RECORDS_PER_FILE = 5_000_000
 
@@ -63,7 +67,9 @@ class Warehouse:
         the table folder finds the ones that exist, and they are read with
         the table folder as base path, so the partition column still comes
         from the folder names. A daily run therefore never lists the years
-        of other partitions. A table stored as a single file is filtered.
+        of other partitions. For many dates (a backfill) one listing of the
+        table with a partition filter is cheaper, and a table stored as a
+        single file is filtered too.
         """
         part = schemas.PARTITION_COLUMN[name]
         schema = schemas.TABLES[name]
@@ -72,7 +78,7 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         jvm = self.spark._jvm
         base, fs = self._fs_path(name)
-        if not fs.exists(base) or not fs.getFileStatus(base).isDirectory():
+        if len(days) > MAX_LISTED_DATES or not fs.exists(base) or not fs.getFileStatus(base).isDirectory():
             return self.table(name).where(F.col(part).isin(days))
         pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/{part}={{{','.join(str(d) for d in days)}}}")
         found = fs.globStatus(pattern) or []
@@ -103,7 +109,11 @@ class Warehouse:
         observed metric, no second pass) and returned.
         """
         part = schemas.PARTITION_COLUMN.get(name)
-        if part is not None:
+        if part is not None and name in schemas.ONE_ROW_PER_PARTITION:
+            # One row per day: hashing by the day spreads the files over all
+            # tasks and no day can be large.
+            df = df.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), F.col(part))
+        elif part is not None:
             df = by_partition(df, part, spread_by)
         obs = None
         if count_rows:
