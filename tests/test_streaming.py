@@ -121,3 +121,21 @@ def test_live_totals_drop_rows_later_than_the_bound(spark, scratch):
     from decimal import Decimal
 
     assert got == {date(2024, 6, 26): (Decimal("12.00"), 2)}
+
+
+def test_replayed_batch_loads_what_a_crash_skipped(spark, scratch):
+    from tests.batches import DIRTY, feed_df
+    from tillflow.streaming.ingest import append_new_raw
+
+    wh = Warehouse(spark, f"{scratch}/wh")
+    etl.create_tables(wh)
+    batch = feed_df(spark, DIRTY)
+    # An interrupted attempt appended the raw rows and stopped before loading.
+    append_new_raw(wh, etl.ingest_candidates(batch).persist())
+    assert wh.table("processed_sales").count() == 0
+    report = incremental.etl_batch(wh, batch)
+    assert report.records_inserted == 7 and wh.table("processed_sales").count() == 7
+    again = incremental.etl_batch(wh, batch)
+    assert again.records_inserted == 0 and wh.table("raw_sales").count() == 11
+    s = wh.table("daily_summary").collect()
+    assert len(s) == 1 and s[0].transaction_count == 7
