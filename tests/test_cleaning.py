@@ -96,3 +96,14 @@ def test_partition_count_does_not_change_results(spark, data_dir):
     a = cleaning.clean_sales(feed)
     b = cleaning.clean_sales(feed.repartition(13))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_extract_is_newest_first_and_nulls_form_one_group(spark):
+    from tillflow.operators.quality import extract_daily_batch
+
+    feed = feed_df(spark, DIRTY)
+    rows = extract_daily_batch(feed.unionByName(feed), AS_OF, max_rows=5).collect()
+    assert [r.ingest_seq for r in rows] == [17, 16, 15, 14, 13]
+    nulls = feed_df(spark, [(20, None, "Hat", "Clothing", "1", "5.00", "09:00:00", "C", "North"), (21, None, "Hat", "Clothing", "1", "6.00", "09:00:00", "C", "North")])
+    newest = {r.transaction_id: r.ingest_seq for r in cleaning.dedup_newest(feed.unionByName(nulls)).collect()}
+    assert newest[None] == 21 and newest["T10"] == 11 and newest["T11"] == 14
