@@ -49,12 +49,9 @@ def test_top_products_is_a_top_k(spark, data_dir):
 
 def test_summary_shuffles_fact_rows_once(spark, data_dir):
     sales = Warehouse(spark, f"{data_dir}/sf0.001").table("processed_sales")
-    df = summary.summary_by_date(sales)
-    df._jdf.queryExecution().executedPlan()
-    plan = df._jdf.queryExecution().optimizedPlan().toString()
-    # One aggregate over the fact rows, reused by totals and both leaders.
-    assert _plan(df).count("Scan parquet") <= 3
-    assert "ReusedExchange" in _plan(df) or plan.count("Relation") <= 3
+    plan = summary.summary_by_date(sales)._jdf.queryExecution().sparkPlan().toString()
+    # One scan of the fact rows; every later step works on the day aggregate.
+    assert plan.count("FileScan parquet") == 1
 
 
 def test_command_line_lists_every_job():
