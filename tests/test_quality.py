@@ -71,3 +71,21 @@ def test_profile_counts_copies_once(spark):
     assert prof["region"] == (3, 0, 1, 2)
     assert prof["ingest_seq"] == (3, 0, 0, 3)
     assert prof["created_at"] == (3, 0, 0, 1)
+
+
+def test_late_arrivals_use_the_utc_arrival_date(spark):
+    from datetime import datetime
+
+    # Made-up arrivals: one on the sale day, one two days late at 23:30 UTC.
+    on_time = feed_df(spark, [sale(1, "A")], day="2024-06-26", arrived=datetime(2024, 6, 26, 12, 0))
+    late = feed_df(spark, [sale(2, "B")], day="2024-06-26", arrived=datetime(2024, 6, 28, 23, 30))
+    feed = on_time.unionByName(late)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for tz in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results.append([(r.arrived, r.late, r.max_lag_days) for r in quality.late_arrivals(feed, 1).collect()])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert results[0] == results[1] == results[2] == [(2, 1, 2)]
