@@ -70,9 +70,9 @@ def test_bit_sliced_distances(radius):
     for _ in range(4):
         prints ^= np.where(rng.random(300) < 0.7, np.uint64(1) << rng.integers(0, 64, 300).astype(np.uint64), np.uint64(0))
     groups = np.sort(rng.integers(0, 3, 300))
-    i, j = simhash.near_pairs(prints, groups, radius)
+    found = [pair for i, j in simhash.near_pairs(prints, groups, radius, step=64) for pair in zip(i.tolist(), j.tolist(), strict=True)]
     near = (np.bitwise_count(prints[:, None] ^ prints[None]) <= radius) & (groups[:, None] == groups[None])
-    assert sorted(zip(i.tolist(), j.tolist(), strict=True)) == [(a, b) for a, b in np.argwhere(near).tolist() if a < b]
+    assert sorted(found) == [(a, b) for a, b in np.argwhere(near).tolist() if a < b]
 
 
 def test_near_duplicate_documents_against_brute_force(spark):

@@ -64,9 +64,11 @@ def group_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[True, values[1:] != values[:-1], True])
 
 
-def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For rows 0..n-1 linked by the pairs (a, b): the smallest row that each reaches."""
-    root = np.arange(n)
+def local_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest row that each row reaches, given that for all links so far (each row's own
+    number without any) and further links (a, b)."""
+    open_ = root[a] != root[b]
+    a, b, root = a[open_], b[open_], root.copy()
     while len(a):
         low = np.minimum(root[a], root[b])
         before = root.copy()

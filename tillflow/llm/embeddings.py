@@ -148,7 +148,7 @@ def near_duplicates(
                 if len(i):
                     np.add.at(links, a + i[counted], copies[a + j[counted]])
                     np.add.at(links, a + j[counted], copies[a + i[counted]])
-                    root[a:b] = a + local_roots(b - a, i, j)
+                    root[a:b] = a + local_roots(np.arange(b - a), i, j)
             found = np.flatnonzero((links > 0) | (root != np.arange(len(rep))))
             if len(found):
                 yield pa.RecordBatch.from_arrays([pa.array(x[found]) for x in (rep, links, rep[root])], ["rep", "links", "root"])

@@ -13,6 +13,7 @@ distances exceed the radius.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import combinations
 
@@ -59,9 +60,10 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     return map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id bigint, simhash bigint", start)
 
 
-def near_pairs(prints: np.ndarray, groups: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+def near_pairs(prints: np.ndarray, groups: np.ndarray, radius: int, step: int = 1 << 15) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Rows i < j of the same group whose fingerprints differ in at most `radius` bits.
-    `groups` is sorted."""
+    `groups` is sorted. The pairs come in parts, each from `step` blocks of 64
+    distances, as near copies can make very many."""
     starts = group_starts(groups)
     sizes = np.diff(starts)
     words = (sizes + 63) // 64
@@ -84,8 +86,6 @@ def near_pairs(prints: np.ndarray, groups: np.ndarray, radius: int) -> tuple[np.
     full = ~np.uint64(0)
     counters = max(1, int(radius).bit_length())
     offset = 2**counters - 1 - radius  # the counters overflow at a distance of radius + 1
-    found: list[tuple[np.ndarray, np.ndarray]] = []
-    step = 1 << 18
     for at in range(0, int(ends[-1]), step):
         k = np.arange(at, min(at + step, int(ends[-1])))
         row = np.searchsorted(ends, k, side="right")
@@ -110,10 +110,7 @@ def near_pairs(prints: np.ndarray, groups: np.ndarray, radius: int) -> tuple[np.
         if len(row):
             near = np.unpackbits((~over).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
             i, lane = np.nonzero(near)
-            found.append((row[i], row_of[word[i], lane]))
-    if not found:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+            yield row[i], row_of[word[i], lane]
 
 
 def band_masks(radius: int, agree: int) -> list[int]:
@@ -136,8 +133,9 @@ def _links(prints: DataFrame, radius: int, agree: int, limit: int) -> DataFrame:
     def compare(batches):
         for table in whole_groups(batches, "cell"):
             rep, value, cell = (table[c].to_numpy() for c in ("rep", "simhash", "cell"))
-            i, j = near_pairs(value.view(np.uint64), cell, radius)
-            root = local_roots(len(rep), i, j)
+            root = np.arange(len(rep))
+            for i, j in near_pairs(value.view(np.uint64), cell, radius):
+                root = local_roots(root, i, j)
             linked = np.flatnonzero(root != np.arange(len(rep)))
             if len(linked):
                 yield pa.RecordBatch.from_arrays([pa.array(rep[linked]), pa.array(rep[root[linked]])], ["a", "b"])
