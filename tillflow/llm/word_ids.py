@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 # Words kept by one encoder; words longer than MEMO_BYTES are encoded each time.
-MEMO_WORDS = 500_000
+MEMO_WORDS = 1_000_000
 MEMO_BYTES = 64
 
 # Composed Latin letters and visible ASCII: no normalisation changes them but lower case.
@@ -44,15 +44,15 @@ def _lower_case_pattern(vocabulary: str) -> str | None:
     return None
 
 
-class WordIds(dict):
-    """Ids by word, as little-endian unsigned 32-bit integers.
+class WordIds:
+    """Encodes texts to ids, as little-endian unsigned 32-bit integers.
 
     A new word of Latin letters goes straight to the tokenizer's model, which takes a
     third of the time of its whole pipeline; any other word goes through the pipeline.
     """
 
     def __init__(self, vocabulary: str):
-        super().__init__()
+        self._memo: dict[bytes, bytes] = {}
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._model = self._tokenizer.model
         pattern = _lower_case_pattern(vocabulary)
@@ -60,6 +60,8 @@ class WordIds(dict):
         self._added = tuple(t.content for t in self._tokenizer.get_added_tokens_decoder().values())
 
     def _ids(self, word: str) -> list[int]:
+        if self._split and word.isalpha() and word.isascii():
+            return [token.id for token in self._model.tokenize(word.lower())]
         if self._split and _LATIN.fullmatch(word) and not ("<" in word and any(a in word for a in self._added)):
             word = word.lower()
             pieces = [word] if word.isalpha() else self._split(word)
@@ -68,14 +70,21 @@ class WordIds(dict):
             return [token.id for piece in pieces for token in self._model.tokenize(piece)]
         return self._tokenizer.encode(word, add_special_tokens=False).ids
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._ids(word.decode("utf-8", "replace"))
-        packed = pack(f"<{len(ids)}I", *ids)
-        if len(word) <= MEMO_BYTES:
-            if len(self) >= MEMO_WORDS:
-                self.clear()
-            self[word] = packed
+    def _packed(self, word: bytes) -> bytes:
+        packed = self._memo.get(word)
+        if packed is None:
+            ids = self._ids(word.decode("utf-8", "replace"))
+            packed = pack(f"<{len(ids)}I", *ids)
+            if len(word) <= MEMO_BYTES:
+                if len(self._memo) >= MEMO_WORDS:
+                    self._memo = {}
+                self._memo[word] = packed
         return packed
 
     def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+        words = text.split()
+        found = list(map(self._memo.get, words))
+        if None in found:
+            for i in [i for i, packed in enumerate(found) if packed is None]:
+                found[i] = self._packed(words[i])
+        return b"".join(found)
