@@ -136,7 +136,9 @@ def test_daily_run_from_the_raw_partition(spark, scratch):
     feed = feed_df(spark, DIRTY).unionByName(feed_df(spark, [sale(100, "Z1")], day="2024-06-25"))
     etl.ingest_feed(wh, feed)
     batch = etl.raw_days(wh, [AS_OF])
-    files = batch.inputFiles()
+    plan = batch._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(sale_date" in plan and "= 2024-06-26)" in plan.split("PartitionFilters")[1]
+    files = [r[0] for r in batch.select(F.input_file_name()).distinct().collect()]
     assert files and all("/sale_date=2024-06-26/" in f for f in files)
     report, summary = etl.run_daily_etl(wh, batch, AS_OF)
     assert report.records_processed == 11 and summary.collect()[0].total_sales == Decimal("2560.04")

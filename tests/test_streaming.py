@@ -139,3 +139,30 @@ def test_replayed_batch_loads_what_a_crash_skipped(spark, scratch):
     assert again.records_inserted == 0 and wh.table("raw_sales").count() == 11
     s = wh.table("daily_summary").collect()
     assert len(s) == 1 and s[0].transaction_count == 7
+
+
+def test_streams_read_a_feed_stored_as_a_folder_of_parts(spark, feed_parts, scratch):
+    """A table at scale is a folder of part files; each stream gives the same rows from it as from one file."""
+    from tillflow.streaming import jobs
+
+    _, feed = feed_parts
+    source = Warehouse(spark, f"{scratch}/wh")
+    feed.repartition(5).write.parquet(source.path("sales_feed"))
+    got = jobs.stream_ingest_feed(spark, source.root)
+    assert _same(got, etl.ingest_candidates(feed))
+    assert jobs.live_daily_totals(spark, source.root).count() > 0
+
+
+def test_a_sale_dated_years_ahead_makes_no_other_late(spark, scratch):
+    """Made-up arrivals over six batches: the first is dated 2042 by mistake, the last arrives 20 days late."""
+    from datetime import date, datetime
+
+    from tests.batches import feed_df, sale
+
+    days = ["2042-01-01", "2024-06-24", "2024-06-25", "2024-06-26", "2024-06-27", "2024-06-08"]
+    source = f"{scratch}/incoming"
+    for i, day in enumerate(days):
+        feed_df(spark, [sale(i, f"Y{i}")], day=day, arrived=datetime(2024, 6, 23 + i, 12)).coalesce(1).write.mode("append").parquet(source)
+    wh = Warehouse(spark, f"{scratch}/wh")
+    live_totals.start_live_totals(wh, feed_stream(spark, source, max_files_per_trigger=1), f"{scratch}/ckpt").awaitTermination()
+    assert {r.sale_date for r in wh.table("live_daily_totals").collect()} == {date.fromisoformat(d) for d in days[:-1]}

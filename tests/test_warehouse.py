@@ -65,3 +65,42 @@ def test_run_log_only_grows(spark, scratch):
     new = [r for r in after if r not in before][0]
     assert (new.status, new.records_processed, new.records_inserted, new.error_message) == ("SUCCESS", 17, 0, None)
     assert new.duration_seconds > 0 and len({r.run_id for r in after}) == 2
+
+
+def test_jobs_write_only_what_is_new(spark, data_dir):
+    """A daily run leaves the stored tables alone and writes the new sales, one summary and one log row."""
+    from datetime import date, datetime
+
+    from tillflow.plans import etl
+    from tillflow.sources.warehouse import layered_warehouse
+
+    wh = layered_warehouse(spark, f"{data_dir}/sf0.001")
+    as_of, run_ts = date(2025, 6, 30), datetime(2025, 7, 1, 3)
+    stored = {n: wh.table(n).count() for n in ("processed_sales", "daily_summary", "etl_run_log")}
+    report, _ = etl.run_daily_etl(wh, wh.table("sales_feed"), as_of, run_ts=run_ts)
+    written = Warehouse(spark, wh.root)
+    assert written.table("daily_summary").count() == written.table("etl_run_log").count() == 1
+    new = written.table("processed_sales").count() if written.exists("processed_sales") else 0
+    assert new == report.records_inserted
+    assert wh.table("processed_sales").count() == stored["processed_sales"] + new
+    assert wh.table("daily_summary").where(f"summary_date = '{as_of}'").count() == 1
+    logged = written.table("etl_run_log").first()
+    assert logged.run_id == report.run_id and logged.run_date == run_ts
+
+
+def test_commands_change_the_named_warehouse(spark, data_dir, scratch):
+    from datetime import date
+
+    from tillflow.__main__ import change_warehouse
+
+    root, day = f"{scratch}/own", date(2025, 6, 30)
+    for name in ("sales_feed", "catalogue"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    assert {r.row_count for r in change_warehouse(spark, "setup", root, day, 0).collect()} == {0}
+    first = {r.table_name: (r.rows_before, r.rows_after) for r in change_warehouse(spark, "run", root, day, 0).collect()}
+    assert first["raw_sales"][1] > 0 and first["daily_summary"] == first["etl_run_log"] == (0, 1)
+    again = {r.table_name: r.rows_after - r.rows_before for r in change_warehouse(spark, "run", root, day, 0).collect()}
+    assert again == {"raw_sales": 0, "processed_sales": 0, "daily_summary": 0, "etl_run_log": 1}
+    counted = change_warehouse(spark, "generate", root, day, 25).first().row_count
+    assert counted == first["raw_sales"][1] + 25
+    assert change_warehouse(spark, "load", root, day, 0).first().transaction_count >= 25

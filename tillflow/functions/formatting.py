@@ -15,12 +15,7 @@ def _col(c: Column | str) -> Column:
 def currency_text(value: Column | str) -> Column:
     """'$' and the amount with comma thousands separators and two decimals;
     'N/A' for NULL. 1234567.5 gives '$1,234,567.50'."""
-    v = _col(value)
-    text = F.format_number(F.abs(v), 2)
-    return F.coalesce(
-        F.when(v < 0, F.concat(F.lit("-$"), text)).otherwise(F.concat(F.lit("$"), text)),
-        F.lit(NOT_AVAILABLE),
-    )
+    return F.coalesce(F.concat(F.lit("$"), F.format_number(_col(value), 2)), F.lit(NOT_AVAILABLE))
 
 
 def integer_text(value: Column | str) -> Column:

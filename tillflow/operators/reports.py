@@ -7,6 +7,7 @@ filter becomes a partition filter and only the window's folders are read.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -180,3 +181,30 @@ def kpi_report(summary: DataFrame, day: date) -> DataFrame:
 
 def distinct_categories(catalogue: DataFrame) -> DataFrame:
     return catalogue.select("category").distinct()
+
+
+def basket_value_bands(processed: DataFrame, edges: Sequence[float] = (25, 50, 100, 250, 500)) -> DataFrame:
+    """Sales per month, category and band of sale total, for pricing reviews.
+
+    Ascending `edges` cut totals into bands numbered from 1; a total equal to an edge
+    belongs to the band that starts there. `share` is the band's part of the sales of
+    its month and category.
+    """
+    if not edges or list(edges) != sorted(set(edges)):
+        raise ValueError(f"edges must ascend, got {edges!r}")
+    cuts = F.array(*[F.lit(str(e)).cast("decimal(18,2)") for e in edges])
+    band = F.size(F.filter(cuts, lambda edge: edge <= F.col("total_amount"))) + 1
+    counted = processed.groupBy(F.trunc("sale_date", "month").alias("month"), "category", band.cast("int").alias("band")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("transaction_count"), F.sum("total_amount").cast("decimal(28,2)").alias("total_sales")
+    )
+    whole = F.sum("transaction_count").over(Window.partitionBy("month", "category"))
+    return counted.select(
+        "month",
+        "category",
+        "band",
+        F.try_element_at(cuts, F.nullif(F.col("band") - 1, F.lit(0))).alias("band_from"),
+        F.try_element_at(cuts, F.col("band")).alias("band_to"),
+        "transaction_count",
+        "total_sales",
+        (F.col("transaction_count") / whole).alias("share"),
+    )

@@ -134,41 +134,39 @@ def revenue_trend_fit(processed: DataFrame) -> DataFrame:
 
 
 def daily_revenue_forecast(
-    processed: DataFrame, horizon: int = 28, history_days: int = 91, as_of: date | None = None
+    processed: DataFrame, horizon: int = 28, history_days: int | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Forecast of daily revenue per (category, region) for `horizon` days.
 
-    Model per series, fitted on the `history_days` days up to the last sale
-    date (or as_of): a least-squares linear trend plus a day-of-week effect,
-    the mean residual of each weekday over the history. Forecasts are clipped
-    at zero. Series are fitted from per-series sums; the only fixed-size side
-    tables are the seven weekdays and the horizon's dates.
+    Model per series, fitted on all days from the first to the last sale date (or on the
+    last `history_days` of them, up to as_of): a least-squares linear trend plus a
+    day-of-week effect, the mean residual of each weekday over the history. Forecasts are
+    clipped at zero. The sales are read once, for the revenue of each series and day;
+    everything else comes from that. The only fixed-size side tables are the seven
+    weekdays and the horizon's dates.
     """
-    if int(horizon) < 1 or int(history_days) < 7:
+    if int(horizon) < 1 or (history_days is not None and int(history_days) < 7):
         raise ValueError("horizon must be >= 1 and history_days >= 7")
-    spark = processed.sparkSession
-    if as_of is None:
-        end = processed.agg(F.max("sale_date").alias("_end"))
-    else:
-        end = spark.createDataFrame([(as_of,)], "_end date")
-    end = end.select("_end", F.date_sub("_end", int(history_days) - 1).alias("_start"))
+    sales = processed if as_of is None else processed.where(F.col("sale_date") <= F.lit(as_of))
+    daily = sales.groupBy("category", "region", "sale_date").agg(F.sum("total_amount").cast("decimal(28,2)").alias("revenue"))
+    last = F.max("sale_date") if as_of is None else F.lit(as_of)
+    first = F.min("sale_date") if history_days is None else F.date_sub(last, int(history_days) - 1)
+    end = daily.agg(last.alias("_end"), first.alias("_start")).where(F.col("_end").isNotNull() & F.col("_start").isNotNull())
     hist = (
-        processed.crossJoin(F.broadcast(end))
-        .where((F.col("sale_date") >= F.col("_start")) & (F.col("sale_date") <= F.col("_end")))
-        .groupBy("category", "region", "sale_date", "_start")
-        .agg(F.sum("total_amount").cast("decimal(28,2)").alias("revenue"))
+        daily.crossJoin(F.broadcast(end))
+        .where(F.col("sale_date") >= F.col("_start"))
         .withColumn("_x", F.datediff("sale_date", "_start"))
         .withColumn("_wd", F.dayofweek("sale_date"))
     )
     stats = hist.groupBy("category", "region").agg(
-        F.lit(int(history_days)).alias("n"),
+        F.first(F.datediff("_end", "_start") + 1).alias("n"),
         F.sum("revenue").alias("sy"),
         F.sum(F.col("_x").cast("decimal(10,0)") * F.col("revenue")).alias("sxy"),
         F.sum(F.col("revenue") * F.col("revenue")).alias("syy"),
     )
     fit = _line_fit(stats).select("category", "region", F.coalesce("slope_per_day", F.lit(0.0)).alias("slope"), "intercept")
     # Per weekday over the history: how many days, and the sum of their offsets.
-    hist_days = end.select("_start", F.explode(F.sequence(F.lit(0), F.lit(int(history_days) - 1))).alias("_x")).select(
+    hist_days = end.select("_start", F.explode(F.sequence(F.lit(0), F.datediff("_end", "_start"))).alias("_x")).select(
         "_x", F.dayofweek(F.date_add("_start", F.col("_x"))).alias("_wd")
     )
     weekdays = hist_days.groupBy("_wd").agg(F.count(F.lit(1)).alias("_days"), F.sum("_x").alias("_sum_x"))

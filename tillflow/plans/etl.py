@@ -29,14 +29,9 @@ from tillflow.functions.parsing import parse_sale_date
 from tillflow.operators.cleaning import clean_sales, distinct_arrivals, oldest_per_key
 from tillflow.operators.quality import extract_daily_batch
 from tillflow.operators.summary import summary_for_dates
-from tillflow.plans.setup import create_tables
+from tillflow.plans.setup import WAREHOUSE_TABLES, create_tables, table_row_counts
 from tillflow.sources.warehouse import Warehouse, distinct_dates
 
-# A batch with at most this many rows looks its ids up among the stored ids by
-# broadcasting them (about 50 MB of ids): the stored id column is then scanned
-# but never shuffled. Larger batches leave the join strategy to Spark.
-BROADCAST_LOOKUP_ROWS = 1_000_000
-
 SUCCESS = "SUCCESS"
 COMPLETED = "COMPLETED"
 FAILED = "FAILED"
@@ -128,25 +123,24 @@ def loadable_rows(cleaned: DataFrame, stored: DataFrame, run_ts: datetime) -> Da
 
 
 def stored_ids(wh: Warehouse, name: str, lookup: DataFrame | None = None) -> DataFrame:
-    """The ids stored in a table; with `lookup` (the ids of a small batch),
-    only those of them that are stored.
+    """The ids stored in a table; with `lookup` (the ids of a batch), only those
+    of them that are stored.
 
-    The lookup is a semi join of the stored id column with the broadcast batch
-    ids. Its result is at most the batch's size, so the anti join that follows
-    is a small join, and the stored ids are never shuffled.
+    The result then has at most the batch's size. Spark broadcasts the batch's
+    ids if their size allows, and the stored ids are scanned but not shuffled.
     """
     ids = wh.table(name).select("transaction_id")
     if lookup is None:
         return ids
     wanted = lookup.select("transaction_id").where(F.col("transaction_id").isNotNull()).distinct()
-    return ids.join(F.broadcast(wanted), "transaction_id", "left_semi")
+    return ids.join(wanted, "transaction_id", "left_semi")
 
 
 def load_processed(wh: Warehouse, cleaned: DataFrame, run_ts: datetime, lookup: DataFrame | None = None) -> int:
     """Append new cleaned sales to processed_sales; stored rows never change.
 
-    `lookup` may name the ids of a batch known to be small (for example the
-    raw rows the cleaned ones came from); see `stored_ids`.
+    `lookup` may name the ids to look for (for example those of the raw rows
+    that the cleaned ones came from); see `stored_ids`.
     """
     wh.create_if_absent("processed_sales")
     rows = loadable_rows(cleaned, stored_ids(wh, "processed_sales", lookup), run_ts)
@@ -214,6 +208,7 @@ def _run(
     run_ts: datetime | None,
     after_load: Callable[[], None] | None,
     cache_batch: bool = False,
+    run_id: str | None = None,
 ) -> tuple[RunReport, list | None]:
     """Extract, clean, load, summarise and log one run.
 
@@ -223,7 +218,7 @@ def _run(
     disk) while the run reads it several times.
     """
     run_ts = run_ts or now_utc()
-    report = RunReport(run_id=str(uuid.uuid4()), run_ts=run_ts, status=FAILED)
+    report = RunReport(run_id=run_id or str_uuid(), run_ts=run_ts, status=FAILED)
     started = time.monotonic()
     create_tables(wh)
     batch = None
@@ -237,8 +232,7 @@ def _run(
             report.status = COMPLETED
             report.records_inserted = 0
             return report, None
-        small = report.records_processed <= BROADCAST_LOOKUP_ROWS
-        report.records_inserted = load_processed(wh, clean_sales(batch), run_ts, lookup=batch if small else None)
+        report.records_inserted = load_processed(wh, clean_sales(batch), run_ts, lookup=batch)
         if after_load is not None:
             after_load()
         dates = distinct_dates(batch.select(parse_sale_date("sale_date").alias("summary_date")), "summary_date")
@@ -263,6 +257,7 @@ def run_daily_etl(
     max_rows: int | None = None,
     run_ts: datetime | None = None,
     after_load: Callable[[], None] | None = None,
+    run_id: str | None = None,
 ) -> tuple[RunReport, DataFrame]:
     """The daily run for as_of: its raw rows (newest max_rows if capped) are
     cleaned and loaded, and the as_of summary is rebuilt from all stored sales.
@@ -278,7 +273,7 @@ def run_daily_etl(
             return feed.where(F.col("sale_date").startswith(as_of.isoformat())).select(*cols)
         return extract_daily_batch(feed, as_of, max_rows, ordered=False)
 
-    report, dates = _run(wh, extract, run_ts, after_load, cache_batch=True)
+    report, dates = _run(wh, extract, run_ts, after_load, cache_batch=True, run_id=run_id)
     return report, stored_summaries(wh, [] if dates is None else [as_of])
 
 
@@ -294,6 +289,25 @@ def run_backfill(wh: Warehouse, feed: DataFrame, run_ts: datetime | None = None)
     return report, stored_summaries(wh, dates or [])
 
 
+def operate(wh: Warehouse, feed: DataFrame, as_of: date) -> DataFrame:
+    """One date's whole round on a warehouse, in place: create missing tables, take
+    in the raw feed, load the day from the raw table, renew its summary and log the run.
+
+    Returns each table's rows before and after. A second round for the same date
+    adds a log row and nothing else."""
+    spark = wh.spark
+
+    def counts() -> dict[str, int]:
+        return {r.table_name: r.row_count for r in table_row_counts(wh, [t for t in WAREHOUSE_TABLES if wh.exists(t)]).collect()}
+
+    before = counts() if any(wh.exists(t) for t in WAREHOUSE_TABLES) else {}
+    create_tables(wh)
+    ingest_feed(wh, feed)
+    run_daily_etl(wh, raw_days(wh, [as_of]), as_of)
+    after = counts()
+    return spark.createDataFrame([(t, before.get(t, 0), after[t]) for t in WAREHOUSE_TABLES], "table_name string, rows_before bigint, rows_after bigint")
+
+
 class StoppedAfterLoad(RuntimeError):
     """Raised by a recovery drill to stop a run between its load and summary."""
 
@@ -309,12 +323,12 @@ def recover_interrupted_run(
         raise StoppedAfterLoad("run stopped after load, before the summary was written")
 
     reports = []
+    stopped_id = str_uuid()
     try:
-        run_daily_etl(wh, feed, as_of, run_ts=run_ts, after_load=stop)
+        run_daily_etl(wh, feed, as_of, run_ts=run_ts, after_load=stop, run_id=stopped_id)
     except StoppedAfterLoad:
         pass
-    log = wh.table("etl_run_log").orderBy(F.desc("run_date"))
-    first = log.limit(1).collect()[0]
+    first = wh.table("etl_run_log").where(F.col("run_id") == stopped_id).first()
     reports.append(
         RunReport(first.run_id, first.run_date, first.status, first.records_processed, first.records_inserted, first.error_message, first.duration_seconds)
     )

@@ -127,6 +127,10 @@ def region_category_totals(spark: SparkSession, folder: str, as_of: date = DEFAU
     return reports.region_category_totals(_wh(spark, folder).table("processed_sales"), as_of, days)
 
 
+def basket_value_bands(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.basket_value_bands(_wh(spark, folder).table("processed_sales"))
+
+
 def summary_for_date(spark: SparkSession, folder: str, day: date = DEFAULT_AS_OF) -> DataFrame:
     return reports.summary_for_date(_wh(spark, folder).table("daily_summary"), day)
 

@@ -1,9 +1,8 @@
-"""Jobs that write tables, run against a copy of a warehouse.
+"""Jobs that write tables, tried on the tables of a folder.
 
-Each job takes a Spark session and the folder of a source warehouse, whose
-tables are read-only snapshots. It imports the tables it writes into a fresh
-warehouse below the shared scratch folder (spark.checkpoint.dir), laid out by
-date, runs there and returns what it wrote, read back from storage.
+Each job takes a Spark session and the folder of a warehouse, whose tables it only
+reads. What it writes goes beside them, into a new folder below the shared scratch
+folder (spark.checkpoint.dir), and is returned read back from storage.
 """
 
 from __future__ import annotations
@@ -19,24 +18,11 @@ from tillflow.operators.generator import generate_sales as generate_rows
 from tillflow.plans import dashboard, etl, setup
 from tillflow.settings import DEFAULT_AS_OF
 from tillflow.sources import csv_export
-from tillflow.sources.warehouse import Warehouse, fresh_folder, fresh_warehouse
-
-STORED_TABLES = ["processed_sales", "daily_summary", "etl_run_log"]
-
-
-def _copy(spark: SparkSession, folder: str, names: list[str] = STORED_TABLES) -> tuple[Warehouse, Warehouse]:
-    source = Warehouse(spark, folder)
-    target = fresh_warehouse(spark)
-    setup.import_snapshot(source, target, names)
-    return source, target
-
+from tillflow.sources.warehouse import Warehouse, fresh_folder, fresh_warehouse, layered_warehouse
 
 def setup_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Create the missing tables next to the stored ones, twice over to show
-    the job is idempotent, and report row counts."""
-    _, wh = _copy(spark, folder)
-    setup.setup_warehouse(wh).collect()
-    return setup.setup_warehouse(wh)
+    """Create the missing tables next to the stored ones and report row counts."""
+    return setup.setup_warehouse(layered_warehouse(spark, folder))
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,21 +42,17 @@ def export_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest the whole feed into an empty raw table (twice: the replay adds
-    nothing) and return the raw table."""
-    source = Warehouse(spark, folder)
+    """Ingest the whole feed into an empty raw table and return that."""
     wh = fresh_warehouse(spark)
-    feed = source.table("sales_feed")
-    etl.ingest_feed(wh, feed)
-    etl.ingest_feed(wh, feed)
+    etl.ingest_feed(wh, Warehouse(spark, folder).table("sales_feed"))
     return wh.table("raw_sales")
 
 
 def load_processed(spark: SparkSession, folder: str, run_ts: datetime | None = None) -> DataFrame:
-    """Load the cleaned feed into a copy of processed_sales; return the appended rows."""
-    source, wh = _copy(spark, folder, ["processed_sales"])
+    """Load the cleaned feed into processed_sales; return the appended rows."""
+    wh = layered_warehouse(spark, folder)
     run_ts = run_ts or etl.now_utc()
-    etl.load_processed(wh, cleaning.clean_sales(source.table("sales_feed")), run_ts)
+    etl.load_processed(wh, cleaning.clean_sales(wh.table("sales_feed")), run_ts)
     return wh.table("processed_sales").where(F.col("processed_at") == F.lit(run_ts).cast("timestamp"))
 
 
@@ -78,7 +60,7 @@ def upsert_daily_summary(
     spark: SparkSession, folder: str, dates: list[date] | None = None, run_ts: datetime | None = None
 ) -> DataFrame:
     """Recompute the chosen dates (default June 2025) and return the whole summary table."""
-    _, wh = _copy(spark, folder, ["processed_sales", "daily_summary"])
+    wh = layered_warehouse(spark, folder)
     if dates is None:
         wanted = spark.range(1).select(
             F.explode(F.sequence(F.lit(date(2025, 6, 1)), F.lit(date(2025, 6, 30)))).alias("summary_date")
@@ -90,27 +72,33 @@ def upsert_daily_summary(
 
 
 def daily_etl(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, max_rows: int | None = None) -> DataFrame:
-    source, wh = _copy(spark, folder)
-    _, summary = etl.run_daily_etl(wh, source.table("sales_feed"), as_of, max_rows)
+    wh = layered_warehouse(spark, folder)
+    _, summary = etl.run_daily_etl(wh, wh.table("sales_feed"), as_of, max_rows)
     return summary
 
 
-def log_etl_run(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Run the daily job on a copy and return the run log afterwards."""
-    source, wh = _copy(spark, folder)
-    etl.run_daily_etl(wh, source.table("sales_feed"), as_of)
+def log_etl_run(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, run_ts: datetime | None = None) -> DataFrame:
+    """Run the daily job, dated run_ts, and return the run log afterwards."""
+    wh = layered_warehouse(spark, folder)
+    etl.run_daily_etl(wh, wh.table("sales_feed"), as_of, run_ts=run_ts)
     return wh.table("etl_run_log")
 
 
+def run_own_warehouse(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Set up, ingest, load and summarise one date; each table's rows before and after."""
+    wh = layered_warehouse(spark, folder)
+    return etl.operate(wh, wh.table("sales_feed"), as_of)
+
+
 def backfill_etl(spark: SparkSession, folder: str) -> DataFrame:
-    source, wh = _copy(spark, folder)
-    _, summary = etl.run_backfill(wh, source.table("sales_feed"))
+    wh = layered_warehouse(spark, folder)
+    _, summary = etl.run_backfill(wh, wh.table("sales_feed"))
     return summary
 
 
 def etl_restart_after_failure(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    source, wh = _copy(spark, folder)
-    _, summary = etl.recover_interrupted_run(wh, source.table("sales_feed"), as_of)
+    wh = layered_warehouse(spark, folder)
+    _, summary = etl.recover_interrupted_run(wh, wh.table("sales_feed"), as_of)
     return summary
 
 

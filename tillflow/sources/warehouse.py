@@ -17,10 +17,6 @@ from pyspark.sql.types import StructType
 from tillflow import schemas
 
 
-# Up to this many dates, their partition folders are listed one by one
-# instead of listing the whole table.
-MAX_LISTED_DATES = 64
-
 # Bound on rows per written file, so a large day is split over several files.
 MAX_RECORDS_PER_FILE = 5_000_000
 
@@ -63,35 +59,21 @@ class Warehouse:
     def table_for_dates(self, name: str, dates: list) -> DataFrame:
         """The rows of a date-partitioned table for the given dates only.
 
-        Only the folders of those dates are listed and read: one glob over
-        the table folder finds the ones that exist, and they are read with
-        the table folder as base path, so the partition column still comes
-        from the folder names. A daily run therefore never lists the years
-        of other partitions. For many dates (a backfill) one listing of the
-        table with a partition filter is cheaper, and a table stored as a
-        single file is filtered too.
+        The dates filter the partition column, so Spark reads only the folders
+        of those dates; a table stored as a single file is filtered by its
+        statistics.
         """
-        part = schemas.PARTITION_COLUMN[name]
-        schema = schemas.TABLES[name]
-        days = sorted(set(dates))
-        if not days:
-            return self.spark.createDataFrame([], schema)
-        jvm = self.spark._jvm
-        base, fs = self._fs_path(name)
-        if len(days) > MAX_LISTED_DATES or not fs.exists(base) or not fs.getFileStatus(base).isDirectory():
-            return self.table(name).where(F.col(part).isin(days))
-        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/{part}={{{','.join(str(d) for d in days)}}}")
-        found = fs.globStatus(pattern) or []
-        paths = [st.getPath().toString() for st in found if st.isDirectory()]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*paths)
-        return df.select(*schema.fieldNames()).where(F.col(part).isin(days))
+        return self.table(name).where(F.col(schemas.PARTITION_COLUMN[name]).isin(sorted(set(dates))))
 
     def exists(self, name: str) -> bool:
         p, fs = self._fs_path(name)
         return bool(fs.exists(p))
 
+    def is_folder(self, name: str) -> bool:
+        """True if the table is a folder of part files, not a single file."""
+        p, fs = self._fs_path(name)
+        return bool(fs.getFileStatus(p).isDirectory())
+
     def table(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Read a table with its fixed schema; columns come back in schema order."""
         schema = schema or schemas.TABLES[name]
@@ -138,6 +120,34 @@ class Warehouse:
         return True
 
 
+class LayeredWarehouse(Warehouse):
+    """A warehouse whose writes leave the tables of another one untouched.
+
+    Reads give the other's rows and those written here; a table with one row
+    per day gives the row written here where both have the day. So a run can
+    be tried on stored tables of any size without copying them.
+    """
+
+    def __init__(self, base: Warehouse, root: str):
+        super().__init__(base.spark, root)
+        self.base = base
+
+    def exists(self, name: str) -> bool:
+        return super().exists(name) or self.base.exists(name)
+
+    def table(self, name: str, schema: StructType | None = None) -> DataFrame:
+        if not super().exists(name):
+            return self.base.table(name, schema)
+        own = super().table(name, schema)
+        if not self.base.exists(name):
+            return own
+        stored = self.base.table(name, schema)
+        if name in schemas.ONE_ROW_PER_PARTITION:
+            day = schemas.PARTITION_COLUMN[name]
+            stored = stored.join(own.select(day), day, "left_anti").select(*own.columns)
+        return stored.union(own)
+
+
 def distinct_dates(df: DataFrame, column: str) -> list:
     """The distinct non-NULL dates of a column, sorted.
 
@@ -176,3 +186,8 @@ def fresh_folder(spark: SparkSession, prefix: str) -> str:
 
 def fresh_warehouse(spark: SparkSession, prefix: str = "warehouse") -> Warehouse:
     return Warehouse(spark, fresh_folder(spark, prefix))
+
+
+def layered_warehouse(spark: SparkSession, folder: str) -> LayeredWarehouse:
+    """The tables of `folder`, with a new folder below the scratch root for what is written."""
+    return LayeredWarehouse(Warehouse(spark, folder), fresh_folder(spark, "warehouse"))

@@ -32,9 +32,9 @@ def etl_batch(wh: Warehouse, batch: DataFrame) -> etl.RunReport:
     report = etl.RunReport(run_id=etl.str_uuid(), run_ts=run_ts, status=etl.FAILED)
     started = etl.monotonic()
     batch = batch.persist()
+    candidates = etl.ingest_candidates(batch).persist()
     try:
         report.records_processed = distinct_arrivals(batch.select("ingest_seq")).count()
-        candidates = etl.ingest_candidates(batch).persist()
         append_new_raw(wh, candidates)
         # A stored winner is the batch's own row, so it lies under that row's
         # sale date: only the batch's days of the raw table are read.
@@ -43,10 +43,8 @@ def etl_batch(wh: Warehouse, batch: DataFrame) -> etl.RunReport:
         winners = candidates.join(stored, ["transaction_id", "ingest_seq"], "left_semi").withColumn(
             "sale_date", F.col("sale_date").cast("string")
         )
-        small = report.records_processed <= etl.BROADCAST_LOOKUP_ROWS
-        report.records_inserted = etl.load_processed(wh, clean_sales(winners), run_ts, lookup=winners if small else None)
+        report.records_inserted = etl.load_processed(wh, clean_sales(winners), run_ts, lookup=winners)
         etl.upsert_daily_summary(wh, dates, run_ts)
-        candidates.unpersist()
         report.status = etl.SUCCESS if report.records_processed else etl.COMPLETED
         return report
     except Exception as exc:
@@ -55,6 +53,7 @@ def etl_batch(wh: Warehouse, batch: DataFrame) -> etl.RunReport:
     finally:
         report.duration_seconds = max(etl.monotonic() - started, 1e-6)
         etl.log_run(wh, report)
+        candidates.unpersist()
         batch.unpersist()
 
 

@@ -38,10 +38,9 @@ def ingest_counts_for(raw: DataFrame) -> DataFrame:
 
 
 def append_new_raw(wh: Warehouse, candidates: DataFrame) -> None:
-    """Append the (persisted) candidates whose id the raw table does not hold yet.
-    A micro-batch small enough looks its ids up with a broadcast."""
-    small = candidates.count() <= etl.BROADCAST_LOOKUP_ROWS
-    stored = etl.stored_ids(wh, "raw_sales", candidates if small else None)
+    """Append the (persisted) candidates whose id the raw table does not hold yet."""
+    candidates.count()  # once they are stored, Spark knows their size
+    stored = etl.stored_ids(wh, "raw_sales", candidates)
     wh.write("raw_sales", candidates.join(stored, "transaction_id", "left_anti"))
 
 
