@@ -13,10 +13,18 @@ from pyspark.sql.window import Window
 
 def draw(labelled: DataFrame, key: str, most: int, by: str | None = None) -> DataFrame:
     """At most `most` rows, or `most` for each value of `by`, with the smallest key hashes.
-    Rows with a null key are never drawn."""
+    Rows with a null key or value are never drawn.
+
+    The values of `by` are few, such as labels or languages. Each one's rows are first cut
+    to those with low hashes, about four times as many as needed, so that ranking never
+    brings all rows of a frequent value together."""
     rows = labelled.where(F.col(key).isNotNull()).withColumn("_draw", F.xxhash64(key))
     if by is None:
         return rows.orderBy("_draw", key).limit(most).drop("_draw")
+    shares = [x for r in rows.where(F.col(by).isNotNull()).groupBy(by).count().collect() for x in (F.lit(r[0]), F.lit(min(1.0, (4 * most + 100) / r[1])))]
+    if not shares:
+        return rows.limit(0).drop("_draw")
+    rows = rows.where(F.col("_draw") / F.lit(2.0**64) + 0.5 <= F.create_map(*shares)[F.col(by)])
     ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(by).orderBy("_draw", key)))
     return ranked.where(F.col("_rank") <= most).drop("_draw", "_rank")
 
