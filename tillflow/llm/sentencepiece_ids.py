@@ -12,6 +12,7 @@ import struct
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -28,6 +29,8 @@ UNKNOWN, CONTROL, UNUSED, BYTE = 2, 3, 5, 6
 
 MEMO_WORDS = 500_000
 MEMO_LENGTH = 64
+# Texts encoded at a time in a task.
+TEXTS = 100
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -169,8 +172,10 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
         pieces = SentencePieceIds(model)
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            ids = pieces.encode(texts(batch.column("text")))
-            return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+            # A few texts at a time: words and ids take much memory as Python objects.
+            slices = (pieces.encode(texts(batch.column("text").slice(at, TEXTS))) for at in range(0, batch.num_rows, TEXTS))
+            rows = [np.array(ids, np.int32) for part in slices for ids in part]
+            return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, pa.list_(pa.int32()))], ["doc_id", "ids"])
 
         return step
 
@@ -184,7 +189,7 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
         pieces = SentencePieceIds(model)
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            found = [pieces.decode(ids or ()) for ids in batch.column("ids").to_pylist()]
+            found = [pieces.decode(ids.as_py() or ()) for ids in batch.column("ids")]
             return pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], [*batch.schema.names, "text"])
 
         return step
