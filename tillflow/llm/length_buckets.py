@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.batches import map_batches, utf8
-from tillflow.llm.word_ids import WordIds
+from tillflow.llm.word_ids import shared_encoder
 
 LONGEST = 2048
 END_OF_DOCUMENT = 1
@@ -39,7 +39,7 @@ def decompose(docs: DataFrame, vocabulary: str, longest: int = LONGEST, end: int
         raise ValueError(f"longest must be a power of two, got {longest}")
 
     def start():
-        words = WordIds(vocabulary)
+        words = shared_encoder(vocabulary)
         last = np.array([end], "<u4").tobytes()
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:

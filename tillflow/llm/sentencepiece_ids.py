@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +23,16 @@ from tillflow.llm.batches import map_batches, texts
 
 PIECE_MODEL = "piece_bpe_32k.model"
 MARK = "▁"
+# Stands before a word that has no marker, where words are listed without their first one;
+# a lone surrogate, which no text has.
+BARE = "\udfff"
+_WORDS = regex.compile(f"{MARK}*[^{MARK}]+|{MARK}+").findall
 # Numbers that a model file uses for its kind of model and of piece.
 UNIGRAM, BPE = 1, 2
 UNKNOWN, CONTROL, UNUSED, BYTE = 2, 3, 5, 6
 
-MEMO_WORDS = 500_000
+# Words, and parts of words, kept by one encoder; longer ones than MEMO_LENGTH are encoded each time.
+MEMO_WORDS = 1_000_000
 MEMO_LENGTH = 64
 # Texts encoded at a time in a task.
 TEXTS = 100
@@ -92,7 +97,8 @@ class SentencePieceIds:
         self._tokenizer = Tokenizer(self._rebuilt())
         steps = [normalizers.Precompiled(self.charsmap)] if self.charsmap else []
         self._normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARK)])
-        self._memo: dict[str, list[int]] = {}
+        self._memo: dict[str, bytes] = {}
+        self._parts: dict[str, bytes] = {}
 
     def _rebuilt(self) -> models.Model:
         fallback = any(kind == BYTE for _, _, kind in self.pieces)
@@ -114,10 +120,17 @@ class SentencePieceIds:
 
     @cached_property
     def _words(self) -> regex.Pattern | None:
-        """Splits before each marker that follows other letters, if no piece goes across
-        such a place; then words are encoded each on their own."""
-        across = any(MARK in piece.lstrip(MARK) for piece, _, kind in self.pieces if kind not in (CONTROL, UNKNOWN))
-        return None if across else regex.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+        """Splits texts where no piece can go across, so that each part is encoded on its own:
+        before a marker that follows other letters and, if the model has bytes for unknown
+        letters, between letters and other signs. None if some pieces do go across."""
+        plain = [piece.lstrip(MARK) for piece, _, kind in self.pieces if kind not in (CONTROL, UNKNOWN, BYTE)]
+        if any(MARK in piece for piece in plain):
+            return None
+        letter, other = r"\p{L}\p{M}", rf"^\p{{L}}\p{{M}}{MARK}"
+        mixed = regex.compile(f"[{letter}][{other}]|[{other}][{letter}]")
+        if any(kind == BYTE for *_, kind in self.pieces) and not any(map(mixed.search, plain)):
+            return regex.compile(f"{MARK}*[{letter}]+|{MARK}*[{other}]+|{MARK}+")
+        return regex.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
     def _marked(self, text: str) -> str:
         if self.trim:
@@ -127,32 +140,60 @@ class SentencePieceIds:
         text = text.replace(" ", MARK)
         return MARK + text if text and self.prefix else text
 
-    def encode(self, texts: Sequence[str | None]) -> list[list[int]]:
-        """Ids of each text. The words that are new to this encoder go to the library in one
-        batch, over its threads (TOKENIZERS_PARALLELISM and RAYON_NUM_THREADS set them)."""
-        split = self._words.findall if self._words else lambda text: [text]
-        parts = [split(self._marked(t)) if t else [] for t in texts]
+    def _cut(self, text: str) -> list[str]:
+        """The words of a marked text, each with the markers before it. All of it as one if pieces go across."""
+        if not self._words:
+            return [text]
+        if text.startswith(MARK) and MARK * 2 not in text:
+            return text[1:].split(MARK)  # most texts: one marker before each word, left out here
+        return [w[1:] if w.startswith(MARK) else BARE + w for w in _WORDS(text)]
+
+    def _cut_word(self, word: str) -> list[str]:
+        if not self._words:
+            return [word]
+        return self._words.findall(word[1:] if word.startswith(BARE) else MARK + word)
+
+    def packed(self, texts: Sequence[str | None]) -> list[bytes]:
+        """Ids of each text as 32-bit integers. The parts of words that are new to this encoder go to the
+        library in one batch, over its threads (TOKENIZERS_PARALLELISM and RAYON_NUM_THREADS set them)."""
         if len(self._memo) >= MEMO_WORDS:
             self._memo = {}
-        memo = self._memo
-        new = list({w for words in parts for w in words if w not in memo})
-        coded = dict(zip(new, (e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
-        found = [[i for w in words for i in (memo.get(w) or coded[w])] for words in parts]
-        memo.update((w, ids) for w, ids in coded.items() if len(w) <= MEMO_LENGTH)
+        if len(self._parts) >= MEMO_WORDS:
+            self._parts = {}
+        memo, known = self._memo, self._parts
+        words = [self._cut(self._marked(t)) if t else [] for t in texts]
+        new = {w: self._cut_word(w) for w in set().union(*words) if w not in memo}
+        parts = [p for p in set().union(*new.values()) if p not in known]
+        coded = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+        known.update((p, np.array(e.ids, np.int32).tobytes()) for p, e in zip(parts, coded, strict=True))
+        memo.update((w, b"".join(map(known.__getitem__, cut))) for w, cut in new.items())
+        found = [b"".join(map(memo.__getitem__, own)) for own in words]
+        for table, added in ((memo, new), (known, parts)):
+            for long in [w for w in added if len(w) > MEMO_LENGTH]:
+                del table[long]
         return found
 
+    def encode(self, texts: Sequence[str | None]) -> list[list[int]]:
+        """Ids of each text."""
+        return [np.frombuffer(ids, np.int32).tolist() for ids in self.packed(texts)]
+
     @cached_property
-    def _bytes(self) -> list[bytes]:
+    def _bytes(self) -> pa.Array:
         def of(piece: str, kind: int) -> bytes:
             if kind == BYTE:
                 return bytes([int(piece[3:5], 16)])
             return b"" if kind == CONTROL else " ⁇ ".encode() if kind == UNKNOWN else piece.replace(MARK, " ").encode()
 
-        return [of(piece, kind) for piece, _, kind in self.pieces]
+        return pa.array([of(piece, kind) for piece, _, kind in self.pieces], pa.binary())
 
-    def decode(self, ids: Iterable[int]) -> str:
+    def decode(self, ids: Sequence[int] | np.ndarray) -> str:
         """The text of ids, without the space that encoding puts first."""
-        text = b"".join(map(self._bytes.__getitem__, ids)).decode("utf-8", "replace")
+        if not len(ids):
+            return ""
+        # The pieces taken lie one after the other in the data of the new array.
+        _, ends, data = self._bytes.take(pa.array(ids, pa.int32())).buffers()
+        size = np.frombuffer(ends, np.int32)[len(ids)]
+        text = data[:size].to_pybytes().decode("utf-8", "replace") if size else ""
         return text[1:] if self.prefix and text.startswith(" ") else text
 
     def verify(self, path: str, texts: Sequence[str]) -> None:
@@ -165,17 +206,25 @@ class SentencePieceIds:
                 raise ValueError(f"other ids than SentencePiece for {text[:80]!r}")
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(model: bytes) -> SentencePieceIds:
+    """The encoder of this process, so that a worker's later tasks know the words of its earlier ones."""
+    return SentencePieceIds(model)
+
+
 def encode(docs: DataFrame, model: bytes) -> DataFrame:
     """(doc_id, ids array<int>) of every document's whole text; null and empty texts have no ids."""
 
     def start():
-        pieces = SentencePieceIds(model)
+        pieces = shared_encoder(model)
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            # A few texts at a time: words and ids take much memory as Python objects.
-            slices = (pieces.encode(texts(batch.column("text").slice(at, TEXTS))) for at in range(0, batch.num_rows, TEXTS))
-            rows = [np.array(ids, np.int32) for part in slices for ids in part]
-            return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, pa.list_(pa.int32()))], ["doc_id", "ids"])
+            # A few texts at a time: their words take much memory as Python objects.
+            slices = (pieces.packed(texts(batch.column("text").slice(at, TEXTS))) for at in range(0, batch.num_rows, TEXTS))
+            rows = [ids for part in slices for ids in part]
+            ends = np.cumsum([0, *(len(ids) // 4 for ids in rows)], dtype=np.int32)
+            values = pa.array(np.frombuffer(b"".join(rows), np.int32))
+            return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(ends, values)], ["doc_id", "ids"])
 
         return step
 
@@ -186,10 +235,10 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     """Adds `text` to rows with doc_id and ids; null ids give an empty text."""
 
     def start():
-        pieces = SentencePieceIds(model)
+        pieces = shared_encoder(model)
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            found = [pieces.decode(ids.as_py() or ()) for ids in batch.column("ids")]
+            found = [pieces.decode(ids.values.to_numpy(zero_copy_only=False) if ids.is_valid else ()) for ids in batch.column("ids")]
             return pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], [*batch.schema.names, "text"])
 
         return step

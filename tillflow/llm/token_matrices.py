@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.batches import utf8
-from tillflow.llm.word_ids import WordIds
+from tillflow.llm.word_ids import shared_encoder
 
 
 class Rooms:
@@ -105,7 +105,7 @@ def pack(docs: DataFrame, vocabulary: str, width: int = 2048, end: int = 1, pad:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(vocabulary)
+        words = shared_encoder(vocabulary)
         last, filler = np.array([end], "<u4").tobytes(), np.array([pad], "<u4").tobytes()
         pieces, held = [], 0
         for batch in batches:

@@ -1,4 +1,4 @@
-"""Token ids of whole texts, with each distinct word encoded once per task.
+"""Token ids of whole texts, with each distinct word encoded once per worker process.
 
 For vocabularies whose tokenizer drops white space and never joins what it separates:
 there the ids of a text are the ids of its words in a row.
@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import json
 import os
+from functools import lru_cache
 from struct import pack
 
 import regex
 from tokenizers import Tokenizer
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-# Words kept by one encoder; words longer than MEMO_BYTES are encoded each time.
+# Words, and pieces of words, kept by one encoder; longer ones than MEMO_BYTES are encoded each time.
 MEMO_WORDS = 1_000_000
 MEMO_BYTES = 64
 
@@ -47,34 +48,44 @@ def _lower_case_pattern(vocabulary: str) -> str | None:
 class WordIds:
     """Encodes texts to ids, as little-endian unsigned 32-bit integers.
 
-    A new word of Latin letters goes straight to the tokenizer's model, which takes a
-    third of the time of its whole pipeline; any other word goes through the pipeline.
+    A new word of Latin letters and ASCII signs is put together from its pieces in lower
+    case, so a word costs little more when it comes again with a comma or a capital. New
+    pieces go straight to the tokenizer's model, which takes a third of the time of its
+    whole pipeline; any other word goes through the pipeline.
     """
 
     def __init__(self, vocabulary: str):
         self._memo: dict[bytes, bytes] = {}
+        self._pieces: dict[str, bytes] = {}
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._model = self._tokenizer.model
         pattern = _lower_case_pattern(vocabulary)
         self._split = regex.compile(pattern).findall if pattern else None
         self._added = tuple(t.content for t in self._tokenizer.get_added_tokens_decoder().values())
 
-    def _ids(self, word: str) -> list[int]:
-        if self._split and word.isalpha() and word.isascii():
-            return [token.id for token in self._model.tokenize(word.lower())]
+    def _piece(self, piece: str) -> bytes:
+        packed = self._pieces.get(piece)
+        if packed is None:
+            letters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            ids = [token.id for token in self._model.tokenize(letters)]
+            packed = pack(f"<{len(ids)}I", *ids)
+            if len(piece) <= MEMO_BYTES:
+                if len(self._pieces) >= MEMO_WORDS:
+                    self._pieces = {}
+                self._pieces[piece] = packed
+        return packed
+
+    def _encoded(self, word: str) -> bytes:
         if self._split and _LATIN.fullmatch(word) and not ("<" in word and any(a in word for a in self._added)):
             word = word.lower()
-            pieces = [word] if word.isalpha() else self._split(word)
-            if not word.isascii():
-                pieces = [p.encode().decode("latin-1").translate(_BYTE_LETTERS) for p in pieces]
-            return [token.id for piece in pieces for token in self._model.tokenize(piece)]
-        return self._tokenizer.encode(word, add_special_tokens=False).ids
+            return self._piece(word) if word.isalpha() else b"".join(map(self._piece, self._split(word)))
+        ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        return pack(f"<{len(ids)}I", *ids)
 
     def _packed(self, word: bytes) -> bytes:
         packed = self._memo.get(word)
         if packed is None:
-            ids = self._ids(word.decode("utf-8", "replace"))
-            packed = pack(f"<{len(ids)}I", *ids)
+            packed = self._encoded(word.decode("utf-8", "replace"))
             if len(word) <= MEMO_BYTES:
                 if len(self._memo) >= MEMO_WORDS:
                     self._memo = {}
@@ -88,3 +99,9 @@ class WordIds:
             for i in [i for i, packed in enumerate(found) if packed is None]:
                 found[i] = self._packed(words[i])
         return b"".join(found)
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(vocabulary: str) -> WordIds:
+    """The encoder of this process, so that a worker's later tasks know the words of its earlier ones."""
+    return WordIds(vocabulary)
