@@ -32,7 +32,7 @@ UNIGRAM, BPE = 1, 2
 UNKNOWN, CONTROL, UNUSED, BYTE = 2, 3, 5, 6
 
 # Words, and parts of words, kept by one encoder; longer ones than MEMO_LENGTH are encoded each time.
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 300_000
 MEMO_LENGTH = 64
 # Texts encoded at a time in a task.
 TEXTS = 100
