@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.operators import approx, cleaning, customers, quality, reports, runs, segments, summary, timeseries
+from tillflow.operators import approx, baskets, cleaning, customers, history, quality, reports, runs, segments, summary, timeseries
 from tillflow.settings import DEFAULT_AS_OF
 from tillflow.sources.warehouse import Warehouse
 
@@ -256,3 +256,11 @@ def monthly_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_cohort_retention(_wh(spark, folder).table("processed_sales"))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.products_bought_together(_wh(spark, folder).table("processed_sales"))
+
+
+def revenue_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    return history.revenue_as_known(_wh(spark, folder).table("sales_feed"))

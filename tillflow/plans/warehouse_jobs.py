@@ -41,6 +41,13 @@ def export_csv(spark: SparkSession, folder: str) -> DataFrame:
     return csv_export.read_csv(spark, path, schemas.PROCESSED_SALES)
 
 
+def export_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the raw feed as CSV, dirty values as they are, and return the export read back."""
+    path = fresh_folder(spark, "export") + "/sales_feed"
+    csv_export.write_csv(Warehouse(spark, folder).table("sales_feed"), path)
+    return csv_export.read_csv(spark, path, schemas.FEED)
+
+
 def ingest_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the whole feed into an empty raw table and return that."""
     wh = fresh_warehouse(spark)
