@@ -116,3 +116,22 @@ def test_licence_notices(spark):
     assert all(texts[i][r.start : r.start + len(r.notice)] == r.notice == notices[i][0] for i, r in found.items())
     assert licences.scan(odd_docs(spark), model).count() == 0
     assert licences.scan(no_docs(spark), licences.learn(no_docs(spark))).count() == 0
+
+
+def test_wrapped_licence_notices(spark):
+    notices = {
+        "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal""",
+        "BSD": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:""",
+        "GPL": """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by""",
+        "unknown": """All rights reserved. No part of this work may be copied or distributed
+without written permission of the copyright holder.""",
+    }
+    texts = [f"{prose('en', i, 60)}\n{notice}\n{prose('en', i + 50, 60)}" for i, notice in enumerate(notices.values())]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    model = licences.train([line for i in range(10, 40) for line in prose("en", i, 60).split("\n")])
+    found = licences.scan(docs, model).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.family, r.notice) for r in found] == [(i, *notice) for i, notice in enumerate(notices.items())]
+    assert all(texts[r.doc_id][r.start :].startswith(r.notice) for r in found)
