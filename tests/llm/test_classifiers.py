@@ -35,10 +35,26 @@ def test_languages_of_held_out_documents(tables):
 
 def test_mixed_languages_have_a_narrow_margin(spark):
     rows = [(i, prose(lang, i, 200), lang) for i, lang in enumerate(["en", "de"] * 20)]
-    learned = language.learn(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), min_margin=0.1)
+    learned = language.learn(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
     mixed = " ".join(w for pair in zip(prose("en", 91, 300).split(), prose("de", 92, 300).split(), strict=True) for w in pair)
     assert learned.predict(prose("en", 90, 300))[::3] == ("en", True)
     assert not learned.predict(mixed)[3]
+    assert not learned.predict(prose("en", 93, 300) + "\n" + prose("de", 94, 300))[3]
+
+
+def test_texts_in_one_learned_language_stay_and_others_go(tables):
+    docs, held_out = tables[0].where("length(text) > 200"), remainder("doc_id", 5) == 0
+    texts = {lang: [r.text for r in docs.where(held_out & (F.col("lang") == lang)).collect()] for lang in ("en", "fr")}
+    learned, without = language.learn(docs.where(~held_out)), language.learn(docs.where(~held_out & (F.col("lang") != "fr")))
+
+    def kept(model, found):
+        return np.mean([model.predict(text)[3] for text in found])
+
+    assert kept(learned, texts["en"]) > 0.97 and kept(learned, texts["fr"]) > 0.9
+    assert kept(without, texts["fr"]) < 0.1
+    pairs = [[text[:600].split() for text in pair] for pair in zip(texts["en"], texts["fr"], strict=False)]
+    assert kept(learned, [" ".join(a + b) for a, b in pairs]) < 0.25
+    assert kept(learned, [" ".join(w for two in zip(a, b, strict=False) for w in two) for a, b in pairs]) < 0.25
 
 
 def test_languages_of_odd_documents(spark):

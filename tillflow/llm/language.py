@@ -3,7 +3,8 @@
 A text compresses best with a dictionary in its own language. Each language gets a
 raw-content zstandard dictionary made of texts and frequent words. A text is
 compressed with every dictionary, and the smallest result names the language. If the
-runner-up is about as small, the language is uncertain and the text is rejected.
+runner-up is about as small, or smaller in one half of the text, the text is in several
+languages or in none that was learned, and it is rejected.
 """
 
 from __future__ import annotations
@@ -29,6 +30,11 @@ UNDETERMINED = "und"
 BLOCK = 2048
 # Texts up to this length get a finer search for matches of three bytes.
 SHORT = 256
+# From this length on, each half of a text shows its language.
+HALVES = 512
+# Held-out texts in one language nearly all have a wider margin than this; most texts in mixed
+# languages, and nearly all in a language that wasn't learned, have a narrower one.
+MARGIN = 0.08
 
 _ASCII_LETTERS = bytes(range(65, 91)) + bytes(range(97, 123))
 _FOLD = bytes(b + 32 if 65 <= b < 91 else 32 if b <= 32 else b for b in range(256))
@@ -46,7 +52,7 @@ class LanguageModel:
     """Dictionaries by language, the most frequent language of the sample first."""
 
     dictionaries: dict[str, bytes]
-    min_margin: float = 0.003
+    min_margin: float = MARGIN
 
     @cached_property
     def _compressors(self) -> list[list[tuple[str, zstd.ZstdCompressor]]]:
@@ -68,21 +74,28 @@ class LanguageModel:
         The margin is how much larger the runner-up is, as a share of it. The score
         is the language's share of weights that halve with each 1% of extra size.
         Equal sizes go to the more frequent language. A text of under 64 bytes can't
-        show a margin and isn't rejected for it. Null or no letter: `und`, rejected.
+        show a margin and isn't rejected for it. A text with another language in one of
+        its halves is rejected. Null or no letter: `und`, rejected.
         """
         if not self.dictionaries or text is None or not _LETTER.search(text):
             return UNDETERMINED, 0.0, 0.0, False
         content = letters(text)
-        blocks = [content[i : i + BLOCK] for i in range(0, len(content), BLOCK)]
-        sizes = [(sum(len(c.compress(b)) for b in blocks), lang) for lang, c in self._compressors[len(content) <= SHORT]]
-        best, lang = min(sizes, key=lambda s: s[0])
-        others = sorted(s for s, _ in sizes)[1:]
+        half = (len(content) + 1) // 2 if len(content) >= HALVES else len(content)
+        parts = [content[i : i + half] for i in range(0, len(content), half)]
+        blocks = [[part[i : i + BLOCK] for i in range(0, len(part), BLOCK)] for part in parts]
+        languages = self._compressors[len(content) <= SHORT]
+        by_part = [[sum(len(c.compress(b)) for b in part) for _, c in languages] for part in blocks]
+        sizes = [sum(own) for own in zip(*by_part, strict=True)]
+        best = min(sizes)
+        at = sizes.index(best)
+        lang, throughout = languages[at][0], all(part[at] == min(part) for part in by_part)
+        others = sorted(sizes)[1:]
         margin = (others[0] - best) / others[0] if others else 1.0
         score = 1 / (1 + sum(math.exp2(-100 * (s - best) / best) for s in others))
-        return lang, score, margin, margin >= self.min_margin or len(content) < 64
+        return lang, score, margin, throughout and (margin >= self.min_margin or len(content) < 64)
 
 
-def learn(docs: DataFrame, per_language: int = 400, characters: int = 4000, size: int = 131_072, min_margin: float = 0.003) -> LanguageModel:
+def learn(docs: DataFrame, per_language: int = 400, characters: int = 4000, size: int = 131_072, min_margin: float = MARGIN) -> LanguageModel:
     """Make dictionaries from the `lang` of documents.
 
     Uses up to `characters` of each of at most `per_language` documents a language.
