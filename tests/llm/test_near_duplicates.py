@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -178,6 +179,21 @@ def test_top_inner_products_against_brute_force(spark):
         assert sorted(map(tuple, got.collect())) == want
 
 
+def test_many_queries_take_bounded_memory():
+    rng = np.random.default_rng(5)
+    whole = rng.integers(-200, 200, (2000, 64)).astype(float)
+    order = np.argsort(-np.linalg.norm(whole, axis=1), kind="stable")
+    searcher = inner_products.Searcher(np.arange(2000), whole, np.eye(64), 5, 16)
+    tracemalloc.start()
+    searcher.search(order, whole[order])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 500e6
+    scores = whole @ whole.T
+    np.fill_diagonal(scores, -np.inf)
+    assert np.array_equal(searcher.scores, -np.sort(-scores, axis=1)[:, :5])
+
+
 def test_top_inner_products_of_odd_vectors(spark):
     table = vectors(spark, [*ODD_VECTORS[:-1], (100, [1.0, 1.0], 0, None, None)])
     got = inner_products.top_inner_products(table, F.col("vec_id") % 50 == 0)

@@ -20,6 +20,8 @@ from tillflow.sources.warehouse import scratch_root
 
 # Products of integers are exact in doubles up to here.
 EXACT = 2.0**53
+# Coordinates of queries, and as many of candidates, that are multiplied out at once.
+SLICE = 1 << 24
 
 
 def quantized(vectors: DataFrame, factor: int = 256) -> DataFrame:
@@ -88,12 +90,16 @@ class Searcher:
             if not len(open_):
                 break
             part = slice(at, at + step)
-            bound = self.head[open_] @ turned[part, : self.lead].T + np.outer(self.rest[open_], rest[part])
-            q, c = np.nonzero(bound + slack[open_, None] >= worst[open_, None])
-            q, c = open_[q], c + at
-            other = self.ids[q] != ids[c]
-            q, c = q[other], c[other]
-            self._keep(q, ids[c], _products(self.queries[q], vectors[c]))
+            # The pairs of a few queries at a time, as before any score is known all are open.
+            few = max(1, SLICE // (step * max(1, vectors.shape[1])))
+            for some in (slice(i, i + few) for i in range(0, len(open_), few)):
+                own = open_[some]
+                bound = self.head[own] @ turned[part, : self.lead].T + np.outer(self.rest[own], rest[part])
+                q, c = np.nonzero(bound + slack[own, None] >= worst[own, None])
+                q, c = own[q], c + at
+                other = self.ids[q] != ids[c]
+                q, c = q[other], c[other]
+                self._keep(q, ids[c], _products(self.queries[q], vectors[c]))
 
     def _keep(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """Merge new scores with the best so far; ties go to the smaller id."""
