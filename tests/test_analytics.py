@@ -116,6 +116,11 @@ def test_segments_cover_every_customer(sales):
     assert list(means.index) == sorted(means.index) and means.is_monotonic_decreasing
 
 
+def test_unsettled_segments_are_an_error(sales):
+    with pytest.raises(RuntimeError, match="settled"):
+        segments.customer_segments(sales, k=4, max_iter=1)
+
+
 def test_forecast_shape(sales):
     fc = timeseries.daily_revenue_forecast(sales, horizon=14, history_days=56)
     pairs = sales.select("category", "region").distinct().count()

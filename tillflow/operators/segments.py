@@ -2,8 +2,7 @@
 
 Per-customer features come from one partial aggregate. Spark MLlib's k-means
 then iterates over the distributed feature table until the centres move less
-than `tol` (or `max_iter` rounds pass); only the k centres travel to the
-driver between iterations. Segment ids are ranked by the centres' mean spend,
+than `tol`; only the k centres travel to the driver between iterations. Segment ids are ranked by the centres' mean spend,
 1 being the most valuable, so they keep their meaning across runs.
 """
 
@@ -19,6 +18,9 @@ from pyspark.sql.window import Window
 
 from tillflow.sources.warehouse import scratch_root
 
+# The largest number of rounds that k-means takes.
+MOST_ROUNDS = 2**31 - 1
+
 
 def rfm_features(processed: DataFrame, as_of: date | None = None) -> DataFrame:
     """Recency (days since the last purchase), frequency and monetary value per customer."""
@@ -40,9 +42,12 @@ def rfm_features(processed: DataFrame, as_of: date | None = None) -> DataFrame:
 
 
 def customer_segments(
-    processed: DataFrame, k: int = 4, max_iter: int = 50, tol: float = 1e-4, seed: int = 7, as_of: date | None = None
+    processed: DataFrame, k: int = 4, max_iter: int | None = None, tol: float = 1e-4, seed: int = 7, as_of: date | None = None
 ) -> DataFrame:
-    """One row per customer with its RFM features and segment (1..k)."""
+    """One row per customer with its RFM features and segment (1..k).
+
+    Iterates until the segments settle. With `max_iter`, segments that haven't settled
+    after so many rounds are an error."""
     if int(k) < 1:
         raise ValueError(f"k must be at least 1, got {k!r}")
     feats = rfm_features(processed, as_of).select(
@@ -58,9 +63,13 @@ def customer_segments(
     # recomputation of the aggregate.
     scratch_root(processed.sparkSession)
     scaled = scaled.checkpoint(eager=True)
+    # One round more than allowed tells whether the last allowed one settled the centres.
+    rounds = MOST_ROUNDS if max_iter is None else int(max_iter) + 1
     model = KMeans(
-        k=int(k), maxIter=int(max_iter), tol=float(tol), seed=int(seed), featuresCol="_features", predictionCol="_cluster"
+        k=int(k), maxIter=rounds, tol=float(tol), seed=int(seed), featuresCol="_features", predictionCol="_cluster"
     ).fit(scaled)
+    if max_iter is not None and model.summary.numIter > int(max_iter):
+        raise RuntimeError(f"the segments haven't settled after {max_iter} rounds")
     assigned = model.transform(scaled).select("customer_id", "recency_days", "frequency", "monetary", "_cluster")
     ranks = (
         assigned.groupBy("_cluster")
