@@ -115,6 +115,17 @@ def test_toxicity_chain(spark):
     assert toxicity.score(docs, nothing).where("toxic < 0.01").count() == 240
 
 
+def test_texts_without_a_category_label_do_not_count_against_it():
+    """Invented words stand for insults."""
+    rude = np.arange(240) % 4 == 0
+    texts = [prose("en", i, 80) + " grobian grobianus" * r for i, r in enumerate(rude.tolist())]
+    marked = np.stack([rude, rude], 1).astype(float)
+    marked[rude & (np.arange(240) % 16 != 0), 0] = np.nan  # most rude texts
+    model = toxicity.train(texts, marked, ("rude", "toxic"))
+    found = model.probabilities(toxicity.Features.of([toxicity.Words(model.numbers).of(t) for t in texts]))
+    assert np.array_equal(found >= 0.5, np.stack([rude, rude], 1))
+
+
 def test_licence_notices(spark):
     notices = {
         1: ("Released under the MIT License.", "MIT"),

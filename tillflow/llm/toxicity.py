@@ -85,12 +85,16 @@ def choose_features(documents: Sequence[str], marked: np.ndarray, most: int, lea
     common = [(part, n) for part, n in total.items() if n >= least]
     best: dict[str, float] = {}
     for labels in marked.T:
-        if not 0 < labels.sum() < len(labels):
+        known_labels = labels[~np.isnan(labels)]
+        if not 0 < known_labels.sum() < len(known_labels):
             continue
-        inside = Counter(p for own, label in zip(parts, labels, strict=True) if label for p in own)
-        share = labels.mean()
+        inside = Counter(p for own, label in zip(parts, labels, strict=True) if label == 1 for p in own)
+        unlabelled = Counter(p for own, label in zip(parts, labels, strict=True) if np.isnan(label) for p in own)
+        share = known_labels.mean()
         for part, n in common:
-            k = inside[part]
+            k, n = inside[part], n - unlabelled[part]
+            if n < least:
+                continue
             told = sum(x * math.log(x / (n * s)) for x, s in ((k, share), (n - k, 1 - share)) if x)
             best[part] = max(best.get(part, 0.0), told)
     chosen = sorted((p for p in best if best[p] > 10), key=lambda p: (-best[p], p))[:most]
@@ -98,25 +102,33 @@ def choose_features(documents: Sequence[str], marked: np.ndarray, most: int, lea
 
 
 def train(documents: Sequence[str], marked: np.ndarray, categories: Sequence[str], most: int = 600, folds: int = 4) -> ToxicityModel:
-    """Train the chain; `marked` has a column of 0 and 1 for each category. Without any text,
-    no text has any category."""
+    """Train the chain; `marked` has a column of 0 and 1 for each category, and NaN where a text
+    has no label for it. Each model trains on the texts that have its label. A category
+    without any label is never found."""
+    marked = np.asarray(marked, float)
     if not len(documents):
         never = (Classifier(np.zeros((0, 2)), np.zeros((c, 2)), np.array([0.0, -20.0])) for c in range(len(categories)))
         return ToxicityModel(tuple(categories), {}, tuple(never))
     numbers = choose_features(documents, marked, most)
     words = Words(numbers)
     lists = [words.of(t) for t in documents]
-    rows = Features.of(lists)
     fold = np.arange(len(documents)) % folds
     models, known = [], np.zeros((len(documents), 0))
+
+    def fitted(which: np.ndarray, columns: np.ndarray, labels: np.ndarray) -> Classifier:
+        which = which[~np.isnan(labels[which])]
+        if not len(which):
+            return Classifier(np.zeros((len(numbers), 2)), np.zeros((columns.shape[1], 2)), np.array([0.0, -20.0]))
+        return fit(Features.of([lists[i] for i in which]), columns[which], labels[which].astype(int), len(numbers), 2)
+
     for c in range(len(categories)):
-        columns, truth = _log_odds(known), marked[:, c].astype(int)
-        models.append(fit(rows, columns, truth, len(numbers), 2))
+        columns, truth = _log_odds(known), marked[:, c]
+        models.append(fitted(np.arange(len(documents)), columns, truth))
         if c + 1 < len(categories):
             unseen = np.zeros((len(documents), 1))
             for f in range(folds):
                 own, rest = np.flatnonzero(fold == f), np.flatnonzero(fold != f)
-                part = fit(Features.of([lists[i] for i in rest]), columns[rest], truth[rest], len(numbers), 2)
+                part = fitted(rest, columns, truth)
                 unseen[own] = softmax(part.scores(Features.of([lists[i] for i in own]), columns[own]))[:, 1:]
             known = np.hstack([known, unseen])
     return ToxicityModel(tuple(categories), numbers, tuple(models))
@@ -124,13 +136,13 @@ def train(documents: Sequence[str], marked: np.ndarray, categories: Sequence[str
 
 def learn(docs: DataFrame, labels: DataFrame, categories: Sequence[str], most: int = 6000, characters: int = 8000) -> ToxicityModel:
     """Train on labelled documents: `labels` has doc_id and a 0/1 column for each category,
-    in the order of the chain, the overall verdict last. Uses at most `most` documents, half
+    in the order of the chain, the overall verdict last; only that one can't be null. Uses at most `most` documents, half
     with and half without the last category where there are enough, and up to
     `characters` of each text."""
-    complete = labels.select("doc_id", *[F.col(c).cast("int") for c in categories]).dropna()
+    complete = labels.select("doc_id", *[F.col(c).cast("int") for c in categories]).dropna(subset=["doc_id", categories[-1]])
     drawn = draw(complete, "doc_id", most // 2, by=categories[-1])
     rows = texts_of(docs, drawn, characters).orderBy(F.xxhash64("doc_id"), "doc_id", "text").collect()
-    return train([r.text for r in rows], np.array([[r[c] for c in categories] for r in rows]), categories)
+    return train([r.text for r in rows], np.array([[r[c] for c in categories] for r in rows], float), categories)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
