@@ -82,3 +82,14 @@ def local_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     while not np.array_equal(root, root[root]):
         root = root[root]
     return root
+
+
+def filled_matrix(column: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
+    """The rows of a list column as a matrix of doubles, filled up with zeros."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    matrix = np.zeros((len(column), width))
+    if len(column):
+        sizes = pc.list_value_length(column).to_numpy(zero_copy_only=False)
+        matrix[np.arange(width) < sizes[:, None]] = column.flatten().to_numpy(zero_copy_only=False)
+    return matrix

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tillflow.llm import (
     embeddings,
+    fill_in_middle,
+    hilbert_shards,
     inner_products,
     language,
     length_buckets,
@@ -82,3 +84,19 @@ def equal_length_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def most_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors with the largest inner product, for every fiftieth vector."""
     return inner_products.top_inner_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def fill_in_middle_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Cuts, form and digests of every document's fill-in-middle text, and of the text restored from it."""
+    return fill_in_middle.digests(_table(spark, folder, "documents"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 24 shards with equal counts, in the order of a curve over language, source and length.
+
+    `size` is what a document takes in a shard: the bytes of its text and eight more."""
+    docs = _table(spark, folder, "documents")
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    sized = docs.select("doc_id", "lang", "source", "n_chars", (F.octet_length(text) + 8).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"))
+    assigned = hilbert_shards.assign(sized, ["lang", "source", "n_chars"], 24, "doc_id")
+    return assigned.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
