@@ -206,3 +206,5 @@ def test_top_inner_products_of_odd_vectors(spark):
         (100, 5, 2, 0),
     ]
     assert inner_products.top_inner_products(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
+    with pytest.raises(ValueError, match="factor"):
+        inner_products.top_inner_products(vectors(spark, [*ODD_VECTORS, (100, [1.0, 1.0], 0, None, None)]), F.col("vec_id") % 50 == 0)

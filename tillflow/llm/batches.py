@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame
 Step = Callable[[pa.RecordBatch], pa.RecordBatch]
 
 
-def map_batches(df: DataFrame, schema: str, start: Callable[[], Step]) -> DataFrame:
-    """Apply a step to every Arrow batch. `start` runs once per task and
-    returns the step, so tokenizers and models are built once, not per batch."""
+def map_batches(df: DataFrame, schema: str, start: Callable[[], Step], rows: int | None = None) -> DataFrame:
+    """Apply a step to every Arrow batch, or to every `rows` rows of one. `start` runs once
+    per task and returns the step, so tokenizers and models are built once, not per batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = start()
         for batch in batches:
-            if batch.num_rows:
-                yield step(batch)
+            for at in range(0, batch.num_rows, rows or batch.num_rows or 1):
+                yield step(batch.slice(at, rows))
 
     return df.mapInArrow(run, schema)
 

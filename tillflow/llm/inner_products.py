@@ -2,10 +2,10 @@
 
 Candidates are cut into blocks in descending order of length and rotated onto the
 principal axes of all vectors, so that the first coordinates hold most of each product.
-The product of the other coordinates is at most the product of their lengths
-(Cauchy-Schwarz). What can't reach a query's k-th best score by these bounds is never
-multiplied out, and once the longest vector left can't, a block is done. Scores themselves
-are exact integers.
+Products are summed up over a few axes at a time. What the axes left can add is at most the
+product of the lengths left (Cauchy-Schwarz), so most candidates drop out on the way to a
+query's k-th best score, and once the longest vector left can't reach it, a block is done.
+Scores themselves are exact integers.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tillflow.llm.batches import filled_matrix
 from tillflow.sources.warehouse import scratch_root
 
 # Products of integers are exact in doubles up to here.
@@ -34,21 +35,13 @@ def quantized(vectors: DataFrame, factor: int = 256) -> DataFrame:
     return valid.select(F.col("vec_id").cast("bigint"), values.alias("v")).groupBy("vec_id").agg(F.max("v").alias("v"))
 
 
-def _matrix(column: pa.Array, width: int) -> np.ndarray:
-    """Rows of a list column, filled up with zeros."""
-    matrix = np.zeros((len(column), width))
-    for i, values in enumerate(column.to_pylist()):
-        matrix[i, : len(values)] = values
-    return matrix
-
-
 def _axes(vectors: DataFrame, width: int) -> np.ndarray:
     """The right singular vectors of all vectors, strongest first, from sums over all of them."""
 
     def gram(batches):
         total = np.zeros((width, width))
         for batch in batches:
-            matrix = _matrix(batch.column("v"), width)
+            matrix = filled_matrix(batch.column("v"), width)
             scale = max(1.0, np.abs(matrix).max(initial=0.0))
             total += (matrix / scale).T @ (matrix / scale)
         yield pa.RecordBatch.from_arrays([pa.array(range(width), pa.int32()), pa.array(list(total))], ["i", "row"])
@@ -72,35 +65,49 @@ class Searcher:
 
     def __init__(self, ids: np.ndarray, queries: np.ndarray, axes: np.ndarray, k: int, lead: int):
         self.ids, self.queries, self.axes, self.k, self.lead = ids, queries, axes, k, lead
-        turned = queries @ axes
-        self.head, self.rest = turned[:, :lead], np.linalg.norm(turned[:, lead:], axis=1)
+        self.turned, self.left = self._rotated(queries)
         self.norms = np.linalg.norm(queries, axis=1)
         self.scores = np.full((len(ids), k), np.iinfo(np.int64).min)
         self.found = np.full((len(ids), k), np.iinfo(np.int64).max)
 
-    def search(self, ids: np.ndarray, vectors: np.ndarray, step: int = 512) -> None:
+    def _rotated(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Coordinates on the axes, and the length that is left after each `lead` of them."""
+        turned = vectors @ self.axes
+        steps = range(self.lead, turned.shape[1] + self.lead, self.lead)
+        return turned, np.stack([np.linalg.norm(turned[:, at:], axis=1) for at in steps], axis=1) if steps else np.zeros((len(turned), 0))
+
+    def search(self, ids: np.ndarray, vectors: np.ndarray, step: int = 2048) -> None:
         """Take in candidates, sorted by descending length."""
         norms = np.linalg.norm(vectors, axis=1)
-        turned = vectors @ self.axes
-        rest = np.linalg.norm(turned[:, self.lead :], axis=1)
+        turned, left = self._rotated(vectors)
+        few = max(1, SLICE // (step * max(1, vectors.shape[1])))
         for at in range(0, len(ids), step):
-            worst = self.scores[:, -1].astype(float)
             slack = 1e-9 * self.norms * norms[at] + 1e-6
-            open_ = np.flatnonzero(self.norms * norms[at] + slack >= worst)
-            if not len(open_):
+            reach = np.flatnonzero(self.norms * norms[at] + slack >= self.scores[:, -1])
+            if not len(reach):
                 break
             part = slice(at, at + step)
-            # The pairs of a few queries at a time, as before any score is known all are open.
-            few = max(1, SLICE // (step * max(1, vectors.shape[1])))
-            for some in (slice(i, i + few) for i in range(0, len(open_), few)):
-                own = open_[some]
-                bound = self.head[own] @ turned[part, : self.lead].T + np.outer(self.rest[own], rest[part])
-                q, c = np.nonzero(bound + slack[own, None] >= worst[own, None])
+            for own in (reach[i : i + few] for i in range(0, len(reach), few)):
+                q, c = self._open(own, turned[part], left[part], slack[own, None])
                 q, c = own[q], c + at
                 other = self.ids[q] != ids[c]
                 q, c = q[other], c[other]
                 self._keep(q, ids[c], _products(self.queries[q], vectors[c]))
 
+    def _open(self, own: np.ndarray, turned: np.ndarray, left: np.ndarray, slack: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of these queries and candidates that may be among the best."""
+        least = self.scores[own, -1:] - slack
+        total = np.zeros((len(own), len(turned)))
+        for n in range(left.shape[1]):
+            axes = slice(n * self.lead, (n + 1) * self.lead)
+            total += self.turned[own, axes] @ turned[:, axes].T
+            open_ = total + np.outer(self.left[own, n], left[:, n]) >= least
+            if np.count_nonzero(open_) * 32 < open_.size:
+                return np.nonzero(open_)
+        if len(turned) > self.k + 1:  # one of them may be the query itself
+            least = np.maximum(least, np.partition(total, -self.k - 1, axis=1)[:, [-self.k - 1]] - 2 * slack)
+        return np.nonzero(total >= least)
+
     def _keep(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """Merge new scores with the best so far; ties go to the smaller id."""
         touched = np.unique(query)
@@ -115,14 +122,14 @@ class Searcher:
 
 
 def top_inner_products(
-    vectors: DataFrame, is_query, k: int = 5, factor: int = 256, lead: int = 16, query_block: int = 16_384, block: int = 16_384
+    vectors: DataFrame, is_query, k: int = 5, factor: int = 256, lead: int = 16, query_block: int = 65_536, block: int = 16_384
 ) -> DataFrame:
     """Each query's k best other vectors: query_id, rank (from 1), vec_id, score.
 
     `is_query` is a condition on vec_id. Scores are inner products of the integers
     floor(factor * x); ties go to the smaller vec_id; queries with fewer than k others get
     all of them. Shorter vectors count as filled up with zeros. Vectors that are null or
-    hold a null, NaN or infinite component take no part.
+    hold a null, NaN or infinite component take no part. ValueError if scores could leave 62 bits.
 
     Every block of queries meets every block of candidates in a task of its own, which
     holds one of each. The best scores among the longest vectors come first and bound the
@@ -130,14 +137,17 @@ def top_inner_products(
     """
     scratch_root(vectors.sparkSession)
     length = F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)
-    rows = quantized(vectors, factor).withColumn("length", length).checkpoint(eager=True)
-    count, queries, width = rows.agg(F.count(F.lit(1)), F.count_if(is_query), F.max(F.size("v"))).first()
+    blocks = max(-(-vectors.count() // block), vectors.sparkSession.sparkContext.defaultParallelism)
+    by_length = quantized(vectors, factor).withColumn("length", length).repartitionByRange(blocks, F.desc("length"), "vec_id")
+    rows = by_length.withColumn("_block", F.spark_partition_id()).checkpoint(eager=True)
+    count, queries, width, most = rows.agg(F.count(F.lit(1)), F.count_if(is_query), F.max(F.size("v")), F.max("length")).first()
     schema = "query_id bigint, vec_id bigint, score bigint"
     if not queries or count < 2:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
+    if most >= 2.0**62:
+        raise ValueError("the vectors are too long for exact 64-bit scores: use a smaller factor")
     axes = _axes(rows, width)
-    blocks, query_blocks = -(-count // block), -(-queries // query_block)
-    candidates = rows.withColumn("_block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
+    query_blocks = -(-queries // query_block)
     longest = rows.orderBy(F.desc("length"), "vec_id").limit(block // 16).withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     asked = rows.where(is_query).withColumn("_queries", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(query_blocks)).cast("int"))
     everywhere = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
@@ -145,12 +155,12 @@ def top_inner_products(
     dealt = (
         asked.select(F.lit(0).alias("_kind"), "vec_id", "v", "length", "_queries", everywhere.alias("_block"))
         .union(longest.select(F.lit(1), "vec_id", "v", "length", each, "_block"))
-        .union(candidates.select(F.lit(2), "vec_id", "v", "length", each, "_block"))
+        .union(rows.select(F.lit(2), "vec_id", "v", "length", each, "_block"))
     )
 
     def search(table: pa.Table) -> pa.Table:
         kind = table["_kind"].to_numpy()
-        ids, matrix = table["vec_id"].to_numpy(), _matrix(table["v"].combine_chunks(), width)
+        ids, matrix = table["vec_id"].to_numpy(), filled_matrix(table["v"], width)
         order = np.lexsort((ids, -table["length"].to_numpy()))
         asks = np.flatnonzero(kind == 0)
         found = Searcher(ids[asks], matrix[asks], axes, k, lead)
