@@ -96,8 +96,9 @@ def validity_filter():
     return (F.col("total_amount") > 0) & F.col("transaction_id").isNotNull() & F.col("d").isNotNull()
 
 
-def clean_sales(feed: DataFrame) -> DataFrame:
-    """Typed, deduplicated, validated sales with line totals, one row per id.
+def clean_sales(feed: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Typed, deduplicated, validated sales with line totals, one row per id, with the
+    `carried` columns of their feed rows.
 
     Rows without an id are dropped by the last rule whatever deduplication
     picks, so they are removed before the shuffle and never form a hot group.
@@ -106,7 +107,7 @@ def clean_sales(feed: DataFrame) -> DataFrame:
     newest = newest_per_key(
         parsed.select(
             "ingest_seq", "transaction_id", "product_name", "category", "q", "p", "d",
-            "total_amount", "sale_time", "customer_id", "region",
+            "total_amount", "sale_time", "customer_id", "region", *carried,
         )
     )
     return (
@@ -115,7 +116,7 @@ def clean_sales(feed: DataFrame) -> DataFrame:
         .select(
             "ingest_seq", "transaction_id", "product_name", "category",
             F.col("q").alias("quantity"), F.col("p").alias("unit_price"), "total_amount",
-            F.col("d").alias("sale_date"), "sale_time", "customer_id", "region",
+            F.col("d").alias("sale_date"), "sale_time", "customer_id", "region", *carried,
         )
     )
 

@@ -291,7 +291,8 @@ def run_backfill(wh: Warehouse, feed: DataFrame, run_ts: datetime | None = None)
 
 def operate(wh: Warehouse, feed: DataFrame, as_of: date) -> DataFrame:
     """One date's whole round on a warehouse, in place: create missing tables, take
-    in the raw feed, load the day from the raw table, renew its summary and log the run.
+    in the raw feed, load the day from the raw table, renew its summary and log the run,
+    also when it fails at any of these steps.
 
     Returns each table's rows before and after. A second round for the same date
     adds a log row and nothing else."""
@@ -301,9 +302,12 @@ def operate(wh: Warehouse, feed: DataFrame, as_of: date) -> DataFrame:
         return {r.table_name: r.row_count for r in table_row_counts(wh, [t for t in WAREHOUSE_TABLES if wh.exists(t)]).collect()}
 
     before = counts() if any(wh.exists(t) for t in WAREHOUSE_TABLES) else {}
-    create_tables(wh)
-    ingest_feed(wh, feed)
-    run_daily_etl(wh, raw_days(wh, [as_of]), as_of)
+
+    def extract() -> DataFrame:
+        ingest_feed(wh, feed)
+        return raw_days(wh, [as_of])
+
+    _run(wh, extract, None, None, cache_batch=True)
     after = counts()
     return spark.createDataFrame([(t, before.get(t, 0), after[t]) for t in WAREHOUSE_TABLES], "table_name string, rows_before bigint, rows_after bigint")
 

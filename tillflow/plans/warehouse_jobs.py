@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow import schemas
-from tillflow.operators import cleaning, reports
+from tillflow.operators import active, cleaning, reports
 from tillflow.operators.generator import generate_sales as generate_rows
-from tillflow.plans import dashboard, etl, setup
+from tillflow.plans import corrections, cube, dashboard, etl, setup
 from tillflow.settings import DEFAULT_AS_OF
 from tillflow.sources import csv_export
 from tillflow.sources.warehouse import Warehouse, fresh_folder, fresh_warehouse, layered_warehouse
@@ -146,3 +146,35 @@ def dashboard_refresh(
 ) -> DataFrame:
     source = Warehouse(spark, folder)
     return dashboard.dashboard_refresh(source, fresh_warehouse(spark, "reports"), as_of, days, limit)
+
+
+def apply_corrections(spark: SparkSession, folder: str, run_ts: datetime | None = None) -> DataFrame:
+    """Take the feed's later corrections into the loaded sales; each corrected sale before and after."""
+    wh = layered_warehouse(spark, folder)
+    return corrections.apply_corrections(wh, wh.table("sales_feed"), run_ts or etl.now_utc())
+
+
+def repair_labels(spark: SparkSession, folder: str, run_ts: datetime | None = None) -> DataFrame:
+    """Bring the labels of loaded sales into the catalogue's spelling; every sale's labels afterwards."""
+    return corrections.repair_labels(layered_warehouse(spark, folder), run_ts or etl.now_utc())
+
+
+def erase_customers(spark: SparkSession, folder: str, customer_ids: tuple[str, ...] = ("CUST-50500",)) -> DataFrame:
+    """Erase customers from the raw feed and the loaded sales; how many rows of each changed."""
+    return corrections.erase_customers(layered_warehouse(spark, folder), customer_ids)
+
+
+def refresh_sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the stored cube, load the cleaned feed, add only the new sales and return the cube."""
+    wh = layered_warehouse(spark, folder)
+    cube.refresh(wh)
+    etl.load_processed(wh, cleaning.clean_sales(wh.table("sales_feed")), etl.now_utc())
+    cube.refresh(wh)
+    return cube.read(wh)
+
+
+def active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Store each day's customers as a sketch, then count those of the last 7, 30 and 90 days from the sketches."""
+    wh = fresh_warehouse(spark)
+    wh.write("daily_customers", active.daily_customers(Warehouse(spark, folder).table("processed_sales")))
+    return active.active_customers(wh.table("daily_customers"))

@@ -7,10 +7,12 @@ instead of being silently re-typed by inference.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BinaryType,
     DataType,
     DateType,
     DecimalType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -22,6 +24,8 @@ _TYPES: dict[str, DataType] = {
     "BIGINT": LongType(),
     "STRING": StringType(),
     "DATE": DateType(),
+    "INT": IntegerType(),
+    "BINARY": BinaryType(),
     "TIMESTAMP": TimestampType(),
     "DOUBLE": DoubleType(),
     "DECIMAL(18,2)": DecimalType(18, 2),
@@ -75,6 +79,19 @@ INGEST_COUNTS = _schema("sale_date DATE, accepted BIGINT, late BIGINT, last_seq
 # Per-day totals kept current by the live stream.
 LIVE_DAILY_TOTALS = _schema("sale_date DATE, total_sales DECIMAL(28,2), transaction_count BIGINT, total_quantity BIGINT")
 
+# The same with corrections taken in: the totals after a batch of the stream, which `batch` names.
+CORRECTED_TOTALS = _schema("sale_date DATE, total_sales DECIMAL(28,2), total_quantity BIGINT, transaction_count BIGINT, batch BIGINT")
+
+# Totals of each load by day, category and region and all their subtotals. `level` tells which of
+# the three are totalled (a bit each, the region's the lowest).
+SALES_CUBE = _schema(
+    "level INT, sale_date DATE, category STRING, region STRING, total_sales DECIMAL(28,2), "
+    "total_quantity BIGINT, transaction_count BIGINT, largest_sale DECIMAL(18,2), loaded_until TIMESTAMP"
+)
+
+# Each day's customers as a sketch, which can be merged with those of other days.
+DAILY_CUSTOMERS = _schema("sale_date DATE, customers BINARY")
+
 TABLES: dict[str, StructType] = {
     "sales_feed": FEED,
     "raw_sales": RAW_SALES,
@@ -84,6 +101,9 @@ TABLES: dict[str, StructType] = {
     "catalogue": CATALOGUE,
     "ingest_counts": INGEST_COUNTS,
     "live_daily_totals": LIVE_DAILY_TOTALS,
+    "corrected_totals": CORRECTED_TOTALS,
+    "sales_cube": SALES_CUBE,
+    "daily_customers": DAILY_CUSTOMERS,
 }
 
 # Storage layout: the column each stored table is partitioned by.

@@ -4,6 +4,10 @@ A table may be a single Parquet file (as delivered snapshots are) or a folder
 written by Spark, partitioned by date for the sales and summary tables. Any
 Hadoop-compatible file system works, so the same code runs on a laptop and on
 object storage.
+
+A table that is replaced as a whole goes into a new folder, `<name>.versions/<number>`.
+The file _SUCCESS, which Spark writes last, makes it the current one, so a run that
+stops at any moment leaves a complete table: the old one or the new one.
 """
 
 from __future__ import annotations
@@ -47,15 +51,32 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._made: set[str] = set()
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}.parquet"
+        """Where the table's current rows are: its newest complete version, or where it was delivered."""
+        complete = [v for v in self._versions(name) if self._exists(f"{v}/_SUCCESS")]
+        return complete[-1] if complete else f"{self.root}/{name}.parquet"
 
-    def _fs_path(self, name: str):
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
+    def _at(self, path: str):
+        p = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def _fs_path(self, name: str):
+        return self._at(self.path(name))
+
+    def _exists(self, path: str) -> bool:
+        p, fs = self._at(path)
+        return bool(fs.exists(p))
+
+    def _versions(self, name: str) -> list[str]:
+        """The table's version folders, complete or not, oldest first."""
+        root = f"{self.root}/{name}.versions"
+        if not self._exists(root):
+            return []
+        p, fs = self._at(root)
+        return [f"{root}/{n}" for n in sorted(f.getPath().getName() for f in fs.listStatus(p))]
+
     def table_for_dates(self, name: str, dates: list) -> DataFrame:
         """The rows of a date-partitioned table for the given dates only.
 
@@ -89,7 +110,88 @@ class Warehouse:
         present in `df`; every other partition survives the write. With
         `count_rows`, the rows written are counted on the write itself (an
         observed metric, no second pass) and returned.
+
+        A table that was delivered in another layout is first brought into this one.
         """
+        self._bring_into_layout(name)
+        return self._save(self.path(name), name, df, mode, dynamic, spread_by, count_rows)
+
+    def _bring_into_layout(self, name: str) -> None:
+        """A single file can't be added to, and of a folder with date folders Spark reads nothing else.
+        So a table stored otherwise becomes a new version in the layout of this class."""
+        path = self.path(name)
+        if not self._exists(path):
+            return
+        p, fs = self._at(path)
+        plain = [f for f in fs.listStatus(p) if f.isFile() and f.getLen() and not f.getPath().getName().startswith(("_", "."))]
+        if fs.getFileStatus(p).isFile() or (plain and name in schemas.PARTITION_COLUMN):
+            self.replace(name, Warehouse.table(self, name))
+
+    def replace(self, name: str, df: DataFrame) -> None:
+        """Make `df`, which may be read from the table itself, the table's rows: all or nothing.
+
+        Older versions stay where they are until `drop_replaced`."""
+        before = self._versions(name)
+        number = int(before[-1].rsplit("/", 1)[1]) + 1 if before else 1
+        path = f"{self.root}/{name}.versions/{number:06d}"
+        self._made.add(path)
+        self._save(path, name, df, "errorifexists")
+
+    def drop_replaced(self, name: str) -> list[str]:
+        """Delete the replaced versions that this object wrote, and return the other places
+        where older rows of the table remain. Those are their owner's to delete."""
+        current = self.path(name)
+        older = [v for v in [f"{self.root}/{name}.parquet", *self._versions(name)] if v != current and self._exists(v)]
+        for path in [v for v in older if v in self._made]:
+            p, fs = self._at(path)
+            fs.delete(p, True)
+            self._made.remove(path)
+            older.remove(path)
+        return older
+
+    def replace_days(self, name: str, df: DataFrame, days: list) -> None:
+        """Make `df` the table's rows of the given dates; other dates aren't touched.
+
+        `df` may be read from the table itself. A date without rows in `df` becomes empty.
+        The new rows are written aside first, so that a run that stops in the middle is
+        completed by `finish_replacing`, which every later call does before anything else."""
+        self._bring_into_layout(name)
+        self.finish_replacing(name)
+        aside = f"{self.root}/{name}.changes/{uuid.uuid4().hex}"
+        part = schemas.PARTITION_COLUMN[name]
+        self._made.add(aside)
+        self._save(f"{aside}/rows", name, df, "errorifexists")
+        self.spark.createDataFrame([(d,) for d in days], f"{part} date").coalesce(1).write.parquet(f"{aside}/days")
+        self._apply(name, aside)
+        p, fs = self._at(aside)
+        fs.delete(p, True)
+        self._made.remove(aside)
+
+    def finish_replacing(self, name: str) -> None:
+        """Complete replacements of dates that an earlier run had written aside when it stopped."""
+        root = f"{self.root}/{name}.changes"
+        if not self._exists(root):
+            return
+        p, fs = self._at(root)
+        for aside in sorted(f"{root}/{f.getPath().getName()}" for f in fs.listStatus(p)):
+            if self._exists(f"{aside}/days/_SUCCESS") and not self._exists(f"{aside}/applied"):
+                self._apply(name, aside)
+                done, _ = self._at(f"{aside}/applied")
+                fs.createNewFile(done)
+
+    def _apply(self, name: str, aside: str) -> None:
+        part = schemas.PARTITION_COLUMN[name]
+        rows = self.spark.read.schema(schemas.TABLES[name]).parquet(f"{aside}/rows").select(*schemas.TABLES[name].fieldNames())
+        path = self.path(name)
+        emptied = self.spark.read.parquet(f"{aside}/days").join(rows.select(part), part, "left_anti")
+        for row in emptied.collect():
+            if self._exists(f"{path}/{part}={row[0]}"):
+                rows.limit(0).drop(part).write.mode("overwrite").parquet(f"{path}/{part}={row[0]}")
+        self._save(path, name, rows, "overwrite", dynamic=True)
+
+    def _save(
+        self, path: str, name: str, df: DataFrame, mode: str, dynamic: bool = False, spread_by: str | None = None, count_rows: bool = False
+    ) -> int | None:
         part = schemas.PARTITION_COLUMN.get(name)
         if part is not None and name in schemas.ONE_ROW_PER_PARTITION:
             # One row per day: hashing by the day spreads the files over all
@@ -106,7 +208,7 @@ class Warehouse:
             writer = writer.partitionBy(part)
             if dynamic:
                 writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(name))
+        writer.parquet(path)
         return int(obs.get["n"]) if obs is not None else None
 
     def create_if_absent(self, name: str) -> bool:
@@ -131,6 +233,7 @@ class LayeredWarehouse(Warehouse):
     def __init__(self, base: Warehouse, root: str):
         super().__init__(base.spark, root)
         self.base = base
+        self._replaced: dict[str, list | None] = {}  # dates, or None for all rows
 
     def exists(self, name: str) -> bool:
         return super().exists(name) or self.base.exists(name)
@@ -139,14 +242,25 @@ class LayeredWarehouse(Warehouse):
         if not super().exists(name):
             return self.base.table(name, schema)
         own = super().table(name, schema)
-        if not self.base.exists(name):
+        if not self.base.exists(name) or self._replaced.get(name, []) is None:
             return own
         stored = self.base.table(name, schema)
+        if days := self._replaced.get(name):
+            stored = stored.where(~F.col(schemas.PARTITION_COLUMN[name]).isin(days))
         if name in schemas.ONE_ROW_PER_PARTITION:
             day = schemas.PARTITION_COLUMN[name]
             stored = stored.join(own.select(day), day, "left_anti").select(*own.columns)
         return stored.union(own)
 
+    def replace(self, name: str, df: DataFrame) -> None:
+        super().replace(name, df)
+        self._replaced[name] = None
+
+    def replace_days(self, name: str, df: DataFrame, days: list) -> None:
+        super().replace_days(name, df, days)
+        if self._replaced.get(name, []) is not None:
+            self._replaced[name] = sorted({*self._replaced.get(name, []), *days})
+
 
 def distinct_dates(df: DataFrame, column: str) -> list:
     """The distinct non-NULL dates of a column, sorted.
