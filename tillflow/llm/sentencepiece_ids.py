@@ -32,9 +32,9 @@ UNIGRAM, BPE = 1, 2
 UNKNOWN, CONTROL, UNUSED, BYTE = 2, 3, 5, 6
 
 # Words, and parts of words, kept by one encoder; longer ones than MEMO_LENGTH are encoded each time.
-MEMO_WORDS = 300_000
+MEMO_WORDS = 150_000
 MEMO_LENGTH = 64
-# Texts encoded at a time in a task.
+# Texts that a task encodes or decodes and hands on at a time.
 TEXTS = 100
 
 
@@ -219,16 +219,14 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
         pieces = shared_encoder(model)
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            # A few texts at a time: their words take much memory as Python objects.
-            slices = (pieces.packed(texts(batch.column("text").slice(at, TEXTS))) for at in range(0, batch.num_rows, TEXTS))
-            rows = [ids for part in slices for ids in part]
+            rows = pieces.packed(texts(batch.column("text")))
             ends = np.cumsum([0, *(len(ids) // 4 for ids in rows)], dtype=np.int32)
             values = pa.array(np.frombuffer(b"".join(rows), np.int32))
             return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(ends, values)], ["doc_id", "ids"])
 
         return step
 
-    return map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id bigint, ids array<int>", start)
+    return map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id bigint, ids array<int>", start, TEXTS)
 
 
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
@@ -243,4 +241,4 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
 
         return step
 
-    return map_batches(encoded.select("doc_id", "ids"), "doc_id bigint, ids array<int>, text string", start)
+    return map_batches(encoded.select("doc_id", "ids"), "doc_id bigint, ids array<int>, text string", start, TEXTS)
