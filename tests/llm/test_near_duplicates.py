@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tests.llm.rows import no_docs, odd_docs, odd_texts, prose
+from tests.llm.rows import DOCS, no_docs, odd_docs, odd_texts, prose
 from tillflow.llm import embeddings, inner_products, simhash
 from tillflow.llm.buckets import split_large
 from tillflow.llm.components import connected_components
@@ -88,7 +88,7 @@ def test_near_duplicate_documents_against_brute_force(spark):
         got = {r.doc_id: r for r in simhash.near_duplicates(docs, limit=limit).collect()}
         assert {i: r.simhash % 2**64 for i, r in got.items()} == prints
         assert {i: r.component_id for i, r in got.items()} == want
-    kept = simhash.keep_one(docs, simhash.near_duplicates(docs))
+    kept = simhash.keep_one(docs)
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want.values()))
 
 
@@ -98,11 +98,19 @@ def test_near_duplicates_of_odd_documents(spark):
     got = {r.doc_id: r.component_id for r in groups.collect()}
     assert groups.count() == len(odd_texts())
     assert got[0] == got[1] == got[2] == 0 and got[6] == got[7] == 6 and got[None] is None
-    kept = simhash.keep_one(docs, groups)
+    kept = simhash.keep_one(docs)
     assert kept.columns == docs.columns
     ids = [r.doc_id for r in kept.collect()]
     assert ids.count(6) == 1 and 7 not in ids and ids.count(None) == 2
-    assert simhash.keep_one(no_docs(spark), simhash.near_duplicates(no_docs(spark))).count() == 0
+    assert simhash.keep_one(no_docs(spark)).count() == 0
+
+
+def test_every_text_of_a_repeated_id_stays(spark):
+    a, b, c = (prose("en", seed, 80) for seed in (1, 2, 3))
+    rows = [(5, a), (5, b), (5, b), (7, b), (3, c), (5, c + " end"), (9, a)]
+    docs = spark.createDataFrame([(i, t, None, None, None, None, None, None) for i, t in rows], DOCS)
+    kept = sorted((r.doc_id, r.text) for r in simhash.keep_one(docs).collect())
+    assert kept == sorted([(5, a), (5, b), (3, c)])
 
 
 def vectors(spark, rows):

@@ -29,11 +29,19 @@ def draw(labelled: DataFrame, key: str, most: int, by: str | None = None) -> Dat
     return ranked.where(F.col("_rank") <= most).drop("_draw", "_rank")
 
 
+# Places that a longer text is taken from.
+PLACES = 8
+
+
 def texts_of(docs: DataFrame, drawn: DataFrame, characters: int) -> DataFrame:
-    """The drawn rows with the text of their documents, up to `characters` of each.
+    """The drawn rows with the text of their documents. Of a text with more than `characters`,
+    as much is taken from places spread evenly over all of it, its beginning and end among them.
     `drawn` has doc_id and is bounded by its draw, so it is broadcast."""
-    texts = docs.select("doc_id", F.substring("text", 1, characters).alias("text")).where("text is not null")
-    return texts.join(F.broadcast(drawn), "doc_id")
+    size = characters // PLACES
+    at = F.transform(F.array(*map(F.lit, range(PLACES))), lambda i: F.floor(i * (F.char_length("text") - size) / (PLACES - 1)) + 1)
+    spread = F.concat_ws("\n", F.transform(at, lambda start: F.substring("text", start.cast("int"), F.lit(size))))
+    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn), "doc_id")
+    return rows.withColumn("text", F.when(F.char_length("text") <= characters, F.col("text")).otherwise(spread))
 
 
 def remainder(key: str, parts: int) -> Column:

@@ -18,6 +18,7 @@ from functools import partial
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -144,6 +145,12 @@ def _links(prints: DataFrame, radius: int, agree: int, limit: int) -> DataFrame:
     return cells.mapInArrow(compare, "a bigint, b bigint")
 
 
+def _grouped(distinct: DataFrame, links: DataFrame) -> DataFrame:
+    """(simhash, component_id): the smallest `rep` that a fingerprint reaches by links between them."""
+    components = connected_components(links).withColumnRenamed("node", "rep")
+    return distinct.join(components, "rep", "left").select("simhash", F.coalesce("component", "rep").alias("component_id"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, agree: int = 2, limit: int = 4096) -> DataFrame:
     """Every document's fingerprint and group: (doc_id, simhash bigint, component_id bigint).
 
@@ -169,16 +176,34 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, agree: i
         reps = distinct.select("simhash", "rep")
         repeated = prints.join(shared.select("doc_id"), "doc_id").join(reps, "simhash")
         links = links.union(repeated.select(F.col("doc_id").alias("a"), F.col("rep").alias("b")))
-    grouped = distinct.join(connected_components(links).withColumnRenamed("node", "rep"), "rep", "left").select(
-        F.col("simhash").alias("_print"), F.coalesce("component", "rep").alias("component_id")
-    )
+    grouped = _grouped(distinct, links).withColumnRenamed("simhash", "_print")
     joined = lookup(prints, "simhash", grouped, "_print", "left")
     return joined.select("doc_id", "simhash", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
 
 
-def keep_one(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The document with the smallest doc_id of each group, with all its columns.
-    Of rows that repeat a doc_id one stays; rows without doc_id all stay."""
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.where("doc_id is not null").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(*docs.columns).union(docs.where("doc_id is null"))
+def keep_one(docs: DataFrame, shingle: int = 3, radius: int = 3, agree: int = 2, limit: int = 4096) -> DataFrame:
+    """One document of each group of near duplicates, with all its columns: that with the
+    smallest doc_id. The arguments are those of `near_duplicates`.
+
+    Here, texts alone make the groups, so that a doc_id that occurs with different texts loses
+    none of them. Rows without doc_id all stay."""
+    scratch_root(docs.sparkSession)
+    prints = fingerprints(docs, shingle).where("doc_id is not null").checkpoint(eager=True)
+    distinct = prints.groupBy("simhash").agg(F.min("doc_id").alias("doc_id")).withColumn("rep", F.col("simhash")).checkpoint(eager=True)
+    grouped = _grouped(distinct, _links(distinct, radius, agree, limit))
+    chosen = distinct.join(grouped, "simhash").groupBy("component_id").agg(F.min(F.struct("doc_id", "simhash")).alias("first"))
+    first = chosen.select("first.doc_id", F.col("first.simhash").alias("_fingerprint")).checkpoint(eager=True)
+
+    # The ids to drop are few, so that Spark can broadcast them and leave the texts where they are.
+    dropped = prints.select("doc_id").distinct().join(first, "doc_id", "left_anti")
+    repeated = prints.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select("doc_id")
+    unnamed, named = docs.where("doc_id is null"), docs.where("doc_id is not null").join(dropped, "doc_id", "left_anti")
+    if repeated.isEmpty():
+        return named.select(*docs.columns).union(unnamed)
+
+    def printed(column: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(text or b"", shingle) for text in column], np.uint64).view(np.int64))
+
+    several = named.join(repeated, "doc_id", "left_semi").withColumn("_fingerprint", F.pandas_udf(printed, "bigint")(F.col("text").cast("binary")))
+    several = several.join(first, ["doc_id", "_fingerprint"], "left_semi").dropDuplicates(["_fingerprint"])
+    return named.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(several.select(*docs.columns)).union(unnamed)

@@ -15,8 +15,9 @@ import regex
 from tokenizers import Tokenizer
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-# Words, and pieces of words, kept by one encoder; longer ones than MEMO_BYTES are encoded each time.
-MEMO_WORDS = 1_000_000
+# Words, and pieces of words, kept by one encoder, some 30 MB of each; longer ones than MEMO_BYTES
+# are encoded each time.
+MEMO_WORDS = 150_000
 MEMO_BYTES = 64
 
 # Composed Latin letters and visible ASCII: no normalisation changes them but lower case.
