@@ -27,7 +27,7 @@ def keep_certain_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each group of near duplicates."""
-    return simhash.keep_one(docs, simhash.near_duplicates(docs))
+    return simhash.keep_one(docs)
 
 
 def cut_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
