@@ -15,9 +15,9 @@ import regex
 from tokenizers import Tokenizer
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-# Words, and pieces of words, kept by one encoder, some 30 MB of each; longer ones than MEMO_BYTES
+# Words, and pieces of words, kept by one encoder, some 150 MB in all; longer ones than MEMO_BYTES
 # are encoded each time.
-MEMO_WORDS = 150_000
+MEMO_WORDS = 300_000
 MEMO_BYTES = 64
 
 # Composed Latin letters and visible ASCII: no normalisation changes them but lower case.
@@ -57,6 +57,7 @@ class WordIds:
 
     def __init__(self, vocabulary: str):
         self._memo: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}  # the memo before the last change; words still in use are taken over
         self._pieces: dict[str, bytes] = {}
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._model = self._tokenizer.model
@@ -86,10 +87,10 @@ class WordIds:
     def _packed(self, word: bytes) -> bytes:
         packed = self._memo.get(word)
         if packed is None:
-            packed = self._encoded(word.decode("utf-8", "replace"))
+            packed = self._older.get(word) or self._encoded(word.decode("utf-8", "replace"))
             if len(word) <= MEMO_BYTES:
                 if len(self._memo) >= MEMO_WORDS:
-                    self._memo = {}
+                    self._older, self._memo = self._memo, {}
                 self._memo[word] = packed
         return packed
 
