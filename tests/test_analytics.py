@@ -11,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillflow.operators import approx, customers, segments, timeseries
+from tillflow.operators.history import revenue_as_known
+from tillflow.plans import jobs
 from tillflow.sources.warehouse import Warehouse
 
 
@@ -167,3 +169,22 @@ def test_segments_are_a_settled_clustering(sales):
     ranked = {s: i + 1 for i, s in enumerate(sorted(pdf.segment.unique()))}
     assigned = pdf.segment.map(ranked).to_numpy()
     assert (nearest == assigned).mean() > 0.99
+
+
+def test_revenue_as_known_does_not_depend_on_the_session_time_zone(spark, data_dir):
+    feed = Warehouse(spark, f"{data_dir}/sf0.001").table("sales_feed")
+    expected = sorted(map(tuple, revenue_as_known(feed).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert sorted(map(tuple, revenue_as_known(feed).collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_every_series_gets_a_forecast_and_no_sales_no_segments(spark, data_dir):
+    sales = Warehouse(spark, f"{data_dir}/sf0.001").table("processed_sales")
+    series = jobs.daily_revenue_forecast(spark, f"{data_dir}/sf0.001").select("category", "region").distinct()
+    assert series.exceptAll(sales.select("category", "region").distinct()).count() == 0
+    assert series.count() == sales.select("category", "region").distinct().count()
+    assert segments.customer_segments(sales.limit(0)).columns == segments.customer_segments(sales).columns
+    assert segments.customer_segments(sales.limit(0)).count() == 0

@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.functions.dates import utc_date
 from tillflow.operators.cleaning import positive_filter, validity_filter, with_parsed_values
 
 
 def revenue_as_known(feed: DataFrame) -> DataFrame:
-    """Revenue of every sale month as known at the end of every month with arrivals.
+    """Revenue of every sale month as known at the end of every month (UTC) with arrivals.
 
     At each month end, the newest arrival of an id so far counts, by the rules of
     `clean_sales`. The feed is cleaned once: of each id and month of arrival only the
     newest row is kept, which says what that month changed. Those changes, added up by
     month, are a few thousand rows, from which the totals follow.
     """
-    month = F.trunc(F.to_date("created_at"), "month")
+    month = F.trunc(utc_date("created_at"), "month")
     months = feed.select(month.alias("known_month")).distinct()
 
     parsed = with_parsed_values(feed.where(F.col("transaction_id").isNotNull())).where(positive_filter())

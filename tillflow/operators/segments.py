@@ -47,9 +47,11 @@ def customer_segments(
     """One row per customer with its RFM features and segment (1..k).
 
     Iterates until the segments settle. With `max_iter`, segments that haven't settled
-    after so many rounds are an error."""
+    after so many rounds are an error. Without sales there are no customers to segment."""
     if int(k) < 1:
         raise ValueError(f"k must be at least 1, got {k!r}")
+    if processed.isEmpty():
+        return rfm_features(processed, as_of).withColumn("segment", F.lit(None).cast("int"))
     feats = rfm_features(processed, as_of).select(
         "*",
         F.col("recency_days").cast("double").alias("_r"),

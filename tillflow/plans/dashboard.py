@@ -33,13 +33,13 @@ def dashboard_refresh(
     previous version, and return the rows written per data set.
 
     An empty data set is still written, so readers find its schema. Errors
-    propagate; nothing is replaced by an empty result on failure.
+    propagate, and a report that fails keeps its previous version.
     """
     counts = []
     for name, df in report_sets(wh, as_of, days, limit).items():
-        path = target.path(f"report_{name}")
-        df.coalesce(1).write.mode("overwrite").parquet(path)
-        n = wh.spark.read.parquet(path).count()
+        target.replace(f"report_{name}", df)
+        target.drop_replaced(f"report_{name}")
+        n = wh.spark.read.parquet(target.path(f"report_{name}")).count()
         counts.append((name, n))
     return wh.spark.createDataFrame(counts, "report_name string, row_count bigint").select(
         "report_name", F.col("row_count").cast("bigint")

@@ -230,7 +230,8 @@ def revenue_trend_fit(spark: SparkSession, folder: str) -> DataFrame:
     return timeseries.revenue_trend_fit(_wh(spark, folder).table("processed_sales"))
 
 
-def daily_revenue_forecast(spark: SparkSession, folder: str, horizon: int = 28, history_days: int = 91) -> DataFrame:
+def daily_revenue_forecast(spark: SparkSession, folder: str, horizon: int = 28, history_days: int | None = None) -> DataFrame:
+    """Forecast from the whole loaded history, or from its last `history_days`."""
     return timeseries.daily_revenue_forecast(_wh(spark, folder).table("processed_sales"), horizon, history_days)
 
 
