@@ -23,6 +23,7 @@ from tillflow import schemas
 from tillflow.operators.cleaning import clean_sales, distinct_arrivals
 from tillflow.plans import etl
 from tillflow.sources.warehouse import Warehouse, distinct_dates
+from tillflow.streaming.arrivals import ROWS_PER_BATCH, process_arrivals
 from tillflow.streaming.ingest import append_new_raw
 
 
@@ -69,6 +70,13 @@ def start_incremental_etl(wh: Warehouse, feed: DataFrame, checkpoint: str, avail
     return writer.start()
 
 
+def catch_up(wh: Warehouse, feed: DataFrame, checkpoint: str, rows_per_batch: int = ROWS_PER_BATCH) -> None:
+    """Run the incremental ETL over a stored feed, about `rows_per_batch` rows at a time in order
+    of arrival, until all of it is loaded. Goes on after the last finished batch of the checkpoint."""
+    etl.create_tables(wh)
+    process_arrivals(wh.spark, feed, lambda batch: etl_batch(wh, batch), checkpoint, rows_per_batch)
+
+
 def touched_summaries(wh: Warehouse) -> DataFrame:
     """The stored summaries of every date an ingested row carried."""
     dates = wh.table("raw_sales").select(F.col("sale_date").alias("summary_date")).distinct()

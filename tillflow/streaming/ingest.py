@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.functions.dates import utc_date
 from tillflow.plans import etl
 from tillflow.sources.warehouse import Warehouse, distinct_dates
+from tillflow.streaming.arrivals import ROWS_PER_BATCH, process_arrivals
 
 # A row is late when it arrived more than this many days after its sale date.
 LATE_AFTER_DAYS = 1
@@ -68,3 +69,10 @@ def start_ingest_stream(wh: Warehouse, feed: DataFrame, checkpoint: str, availab
     writer = feed.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
+
+
+def catch_up(wh: Warehouse, feed: DataFrame, checkpoint: str, rows_per_batch: int = ROWS_PER_BATCH) -> None:
+    """Ingest a stored feed, about `rows_per_batch` rows at a time in order of arrival."""
+    wh.create_if_absent("raw_sales")
+    wh.create_if_absent("ingest_counts")
+    process_arrivals(wh.spark, feed, lambda batch: ingest_batch(wh, batch), checkpoint, rows_per_batch)
