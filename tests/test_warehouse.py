@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillflow import schemas
+from tillflow.operators import reports
 from tillflow.plans import dashboard, etl, setup
 from tillflow.sources import csv_export
 from tillflow.sources.warehouse import Warehouse
@@ -54,6 +56,28 @@ def test_dashboard_refresh_replaces_reports(spark, data_dir, scratch):
     assert spark.read.parquet(target.path("report_top_products")).columns[0] == "rank"
 
 
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_dashboard_reports_equal_their_queries_from_one_read(spark, data_dir, sample):
+    wh, day = Warehouse(spark, f"{data_dir}/{sample}"), date(2025, 6, 30)
+    sales, summary = wh.table("processed_sales"), wh.table("daily_summary")
+    totals = reports.window_totals(sales, day, 60).persist()
+    assert totals._jdf.queryExecution().optimizedPlan().toString().count("FileScan parquet") == 1
+    made = dashboard.report_sets(summary, totals, day, 7)
+    own = {
+        "kpi_report": reports.kpi_report(summary, day),
+        "sales_by_category": reports.sales_by_category(sales, day, 60),
+        "sales_by_region": reports.sales_by_region(sales, day, 60),
+        "top_products": reports.top_products(sales, day, 60, 7),
+        "sales_time_series": reports.sales_time_series(sales, day, 60),
+        "category_share": reports.category_share(sales, day, 60),
+    }
+    assert list(made) == dashboard.REPORT_NAMES
+    for name, expected in own.items():
+        assert made[name].dtypes == expected.dtypes, name
+        assert made[name].collect() == expected.collect(), name
+    totals.unpersist()
+
+
 def test_run_log_only_grows(spark, scratch):
     wh = Warehouse(spark, scratch)
     run_ts = datetime(2024, 6, 27, 3, 0)

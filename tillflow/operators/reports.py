@@ -72,23 +72,23 @@ def top_products(processed: DataFrame, as_of: date, days: int = DEFAULT_DAYS, li
     product, and Spark plans the ordered limit as a per-task top-k followed by a
     final merge, so no task sorts more than `limit` rows per partition.
     """
-    _check_non_negative(limit=limit)
     per_product = (
         trailing_window(processed, as_of, days)
         .groupBy("product_name", "category")
-        .agg(
-            _money_sum(),
-            F.sum("quantity").cast("bigint").alias("total_quantity"),
-            F.count(F.lit(1)).alias("transaction_count"),
-            F.sum("total_amount").alias("_sum"),
-        )
-        .withColumn("avg_price", round_cents(F.col("_sum") / F.col("transaction_count")))
+        .agg(_money_sum(), F.sum("quantity").cast("bigint").alias("total_quantity"), F.count(F.lit(1)).alias("transaction_count"))
     )
-    top = per_product.orderBy(F.desc("total_sales"), "product_name", "category").limit(int(limit))
-    rank = Window.orderBy(F.desc("total_sales"), "product_name", "category")
+    return best_products(per_product, limit)
+
+
+def best_products(per_product: DataFrame, limit: int) -> DataFrame:
+    """Rank totals per product and category, and keep the first `limit`."""
+    _check_non_negative(limit=limit)
+    order = [F.desc("total_sales"), "product_name", "category"]
+    top = per_product.orderBy(*order).limit(int(limit))
     return top.select(
-        F.row_number().over(rank).cast("int").alias("rank"),
-        "product_name", "category", "total_sales", "total_quantity", "transaction_count", "avg_price",
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        "product_name", "category", "total_sales", "total_quantity", "transaction_count",
+        round_cents(F.col("total_sales") / F.col("transaction_count")).alias("avg_price"),
     ).orderBy("rank")
 
 
@@ -111,12 +111,16 @@ def region_totals(processed: DataFrame, as_of: date, days: int = DEFAULT_DAYS) -
 
 
 def category_share(processed: DataFrame, as_of: date, days: int = DEFAULT_DAYS) -> DataFrame:
-    """Each category's revenue and its share of the window's revenue.
+    """Each category's revenue and its share of the window's revenue."""
+    return shares(trailing_window(processed, as_of, days).groupBy("category").agg(_money_sum()))
+
+
+def shares(per_cat: DataFrame) -> DataFrame:
+    """Add to revenue per category its share of the whole.
 
     The grand total is a one-row aggregate of the per-category rows; the join
     with it is a broadcast of that single row.
     """
-    per_cat = trailing_window(processed, as_of, days).groupBy("category").agg(_money_sum())
     grand = per_cat.agg(F.sum("total_sales").alias("_grand"))
     return (
         per_cat.crossJoin(F.broadcast(grand))
@@ -129,6 +133,27 @@ def category_share(processed: DataFrame, as_of: date, days: int = DEFAULT_DAYS)
     )
 
 
+def window_totals(processed: DataFrame, as_of: date, days: int = DEFAULT_DAYS) -> DataFrame:
+    """The window's totals for all dashboard reports, from one read of the sales.
+
+    `view` names what a row totals: 'category' and 'region' rows are per sale_date, 'product'
+    rows per product_name and category. Columns that a view doesn't group by are null.
+    """
+    columns = ["category", "region", "product_name", "sale_date"]
+    sets = [["category", "sale_date"], ["region", "sale_date"], ["product_name", "category"]]
+    view = F.when(F.grouping("product_name") == 0, "product").when(F.grouping("region") == 0, "region").otherwise("category")
+    return (
+        trailing_window(processed, as_of, days)
+        .groupingSets([[F.col(c) for c in group] for group in sets], *columns)
+        .agg(
+            view.alias("view"),
+            _money_sum(),
+            F.sum("quantity").cast("bigint").alias("total_quantity"),
+            F.count(F.lit(1)).alias("transaction_count"),
+        )
+    )
+
+
 def region_category_totals(processed: DataFrame, as_of: date, days: int = DEFAULT_DAYS) -> DataFrame:
     """Revenue of each (region, category) pair with its share of the region."""
     pairs = (
