@@ -28,13 +28,12 @@ UNDETERMINED = "und"
 # Blocks are small, so that a long text is compressed with the dictionary throughout
 # and not with its own beginning.
 BLOCK = 2048
-# Texts up to this length get a finer search for matches of three bytes.
-SHORT = 256
-# From this length on, each half of a text shows its language.
-HALVES = 512
 # Held-out texts in one language nearly all have a wider margin than this; most texts in mixed
 # languages, and nearly all in a language that wasn't learned, have a narrower one.
 MARGIN = 0.08
+# Bytes that are left to chance in a comparison of sizes. They decide for a text of a few words and
+# mean nothing for a long one.
+CHANCE = 4
 
 _ASCII_LETTERS = bytes(range(65, 91)) + bytes(range(97, 123))
 _FOLD = bytes(b + 32 if 65 <= b < 91 else 32 if b <= 32 else b for b in range(256))
@@ -55,44 +54,47 @@ class LanguageModel:
     min_margin: float = MARGIN
 
     @cached_property
-    def _compressors(self) -> list[list[tuple[str, zstd.ZstdCompressor]]]:
-        sets = []
-        for kind in ({}, {"strategy": zstd.STRATEGY_BTOPT, "min_match": 3}):
-            made = []
-            for lang, content in self.dictionaries.items():
-                bare = {"write_content_size": 0, "write_checksum": 0, "write_dict_id": 0}
-                params = zstd.ZstdCompressionParameters.from_level(6, source_size=BLOCK, dict_size=len(content), **bare, **kind)
-                shared = zstd.ZstdCompressionDict(content, dict_type=zstd.DICT_TYPE_RAWCONTENT)
-                shared.precompute_compress(compression_params=params)
-                made.append((lang, zstd.ZstdCompressor(dict_data=shared, compression_params=params)))
-            sets.append(made)
-        return sets
+    def _compressors(self) -> list[tuple[str, zstd.ZstdCompressor]]:
+        made = []
+        for lang, content in self.dictionaries.items():
+            bare = {"write_content_size": 0, "write_checksum": 0, "write_dict_id": 0}
+            search = {"strategy": zstd.STRATEGY_BTOPT, "min_match": 3}
+            params = zstd.ZstdCompressionParameters.from_level(6, source_size=BLOCK, dict_size=len(content), **bare, **search)
+            shared = zstd.ZstdCompressionDict(content, dict_type=zstd.DICT_TYPE_RAWCONTENT)
+            shared.precompute_compress(compression_params=params)
+            made.append((lang, zstd.ZstdCompressor(dict_data=shared, compression_params=params)))
+        return made
+
+    def _sizes(self, content: bytes) -> list[int]:
+        """The content's compressed size with each dictionary."""
+        blocks = [content[i : i + BLOCK] for i in range(0, len(content), BLOCK)]
+        return [sum(len(c.compress(b)) for b in blocks) for _, c in self._compressors]
 
     def predict(self, text: str | None) -> tuple[str, float, float, bool]:
         """(language, score, margin, accepted) of a text.
 
         The margin is how much larger the runner-up is, as a share of it. The score
         is the language's share of weights that halve with each 1% of extra size.
-        Equal sizes go to the more frequent language. A text of under 64 bytes can't
-        show a margin and isn't rejected for it. A text with another language in one of
-        its halves is rejected. Null or no letter: `und`, rejected.
+        Equal sizes go to the more frequent language. A text is rejected if its margin is too
+        narrow, or if another language is better in one of its halves, by more than CHANCE
+        bytes either way. Null or no letter: `und`, rejected.
         """
         if not self.dictionaries or text is None or not _LETTER.search(text):
             return UNDETERMINED, 0.0, 0.0, False
         content = letters(text)
-        half = (len(content) + 1) // 2 if len(content) >= HALVES else len(content)
-        parts = [content[i : i + half] for i in range(0, len(content), half)]
-        blocks = [[part[i : i + BLOCK] for i in range(0, len(part), BLOCK)] for part in parts]
-        languages = self._compressors[len(content) <= SHORT]
-        by_part = [[sum(len(c.compress(b)) for b in part) for _, c in languages] for part in blocks]
-        sizes = [sum(own) for own in zip(*by_part, strict=True)]
+        sizes = self._sizes(content)
         best = min(sizes)
         at = sizes.index(best)
-        lang, throughout = languages[at][0], all(part[at] == min(part) for part in by_part)
         others = sorted(sizes)[1:]
-        margin = (others[0] - best) / others[0] if others else 1.0
+        runner_up = others[0] if others else math.inf
+        margin = (runner_up - best) / runner_up if others else 1.0
         score = 1 / (1 + sum(math.exp2(-100 * (s - best) / best) for s in others))
-        return lang, score, margin, throughout and (margin >= self.min_margin or len(content) < 64)
+        accepted = not others or runner_up - best + CHANCE >= self.min_margin * runner_up
+        if accepted:
+            middle = len(content) // 2
+            halves = [self._sizes(half) for half in (content[:middle], content[middle:])]
+            accepted = all(half[at] <= min(half) + CHANCE for half in halves)
+        return self._compressors[at][0], score, margin, accepted
 
 
 def learn(docs: DataFrame, per_language: int = 400, characters: int = 4000, size: int = 131_072, min_margin: float = MARGIN) -> LanguageModel:
