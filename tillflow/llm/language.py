@@ -46,6 +46,12 @@ def letters(text: str) -> bytes:
     return text.encode("utf-8", "replace").translate(_FOLD, _OTHER)
 
 
+def compressed_sizes(content: bytes, compressors: list[zstd.ZstdCompressor]) -> list[int]:
+    """The content's size as each compressor leaves it."""
+    blocks = [content[i : i + BLOCK] for i in range(0, len(content), BLOCK)]
+    return [sum(len(c.compress(b)) for b in blocks) for c in compressors]
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Dictionaries by language, the most frequent language of the sample first."""
@@ -54,22 +60,16 @@ class LanguageModel:
     min_margin: float = MARGIN
 
     @cached_property
-    def _compressors(self) -> list[tuple[str, zstd.ZstdCompressor]]:
+    def _compressors(self) -> list[zstd.ZstdCompressor]:
         made = []
-        for lang, content in self.dictionaries.items():
+        for content in self.dictionaries.values():
             bare = {"write_content_size": 0, "write_checksum": 0, "write_dict_id": 0}
-            search = {"strategy": zstd.STRATEGY_BTOPT, "min_match": 3}
-            params = zstd.ZstdCompressionParameters.from_level(6, source_size=BLOCK, dict_size=len(content), **bare, **search)
+            params = zstd.ZstdCompressionParameters.from_level(6, source_size=BLOCK, dict_size=len(content), **bare)
             shared = zstd.ZstdCompressionDict(content, dict_type=zstd.DICT_TYPE_RAWCONTENT)
             shared.precompute_compress(compression_params=params)
-            made.append((lang, zstd.ZstdCompressor(dict_data=shared, compression_params=params)))
+            made.append(zstd.ZstdCompressor(dict_data=shared, compression_params=params))
         return made
 
-    def _sizes(self, content: bytes) -> list[int]:
-        """The content's compressed size with each dictionary."""
-        blocks = [content[i : i + BLOCK] for i in range(0, len(content), BLOCK)]
-        return [sum(len(c.compress(b)) for b in blocks) for _, c in self._compressors]
-
     def predict(self, text: str | None) -> tuple[str, float, float, bool]:
         """(language, score, margin, accepted) of a text.
 
@@ -82,7 +82,7 @@ class LanguageModel:
         if not self.dictionaries or text is None or not _LETTER.search(text):
             return UNDETERMINED, 0.0, 0.0, False
         content = letters(text)
-        sizes = self._sizes(content)
+        sizes = compressed_sizes(content, self._compressors)
         best = min(sizes)
         at = sizes.index(best)
         others = sorted(sizes)[1:]
@@ -92,9 +92,9 @@ class LanguageModel:
         accepted = not others or runner_up - best + CHANCE >= self.min_margin * runner_up
         if accepted:
             middle = len(content) // 2
-            halves = [self._sizes(half) for half in (content[:middle], content[middle:])]
+            halves = [compressed_sizes(half, self._compressors) for half in (content[:middle], content[middle:])]
             accepted = all(half[at] <= min(half) + CHANCE for half in halves)
-        return self._compressors[at][0], score, margin, accepted
+        return list(self.dictionaries)[at], score, margin, accepted
 
 
 def learn(docs: DataFrame, per_language: int = 400, characters: int = 4000, size: int = 131_072, min_margin: float = MARGIN) -> LanguageModel:
