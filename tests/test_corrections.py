@@ -194,3 +194,33 @@ def test_streamed_totals_take_back_what_is_corrected(spark, scratch):
     # The newest arrival of B has no valid total, so the sale counts nowhere.
     assert arrive(([sale(8, "B", "1", "0.001")], "2024-06-25")) == [(DAYS[1], Decimal("11.00"), 1, 1)]
     assert arrive() == [(DAYS[1], Decimal("11.00"), 1, 1)]
+
+
+def test_streamed_totals_count_a_repeated_batch_once(spark, scratch, monkeypatch):
+    """A run that stops after the totals were stored, or just before, repeats its batch."""
+    wh, source = Warehouse(spark, f"{scratch}/wh"), f"{scratch}/incoming"
+
+    def arrive(*sales) -> list[tuple]:
+        if sales:
+            feed_df(spark, list(sales), "2024-06-24").coalesce(1).write.mode("append").parquet(source)
+        corrected_totals.start_corrected_totals(wh, feed_stream(spark, source), f"{scratch}/checkpoint").awaitTermination()
+        return rows(corrected_totals.corrected_totals(wh))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    for name, seq, expected in (("drop_replaced", 1, ("10.00", 1)), ("replace", 2, ("20.00", 1)), ("drop_replaced", 3, ("30.00", 1))):
+        with monkeypatch.context() as broken:
+            broken.setattr(wh, name, stop)
+            with pytest.raises(Exception, match="stopped"):
+                arrive(sale(seq, "A", price=f"{seq}0.00"))
+        assert arrive() == [(DAYS[0], Decimal(expected[0]), expected[1], 1)]
+
+
+def test_streamed_totals_are_found_without_python_rows(spark):
+    """Calling Python for every sale would take most of the time of a large batch."""
+    feed = feed_df(spark, [sale(1, "A"), sale(2, "B")], "2024-06-24")
+    new = corrected_totals.newest(corrected_totals.arrivals(feed))
+    plan = corrected_totals.changes(new, new)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+    assert "Python" not in plan and "Pandas" not in plan
