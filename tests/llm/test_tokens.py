@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import sys
 from collections import defaultdict
 
 import numpy as np
@@ -103,6 +104,22 @@ def test_sentencepiece_parity_and_round_trip(spark, data_dir):
     assert sentencepiece_ids.encode(no_docs(spark), model).count() == 0
 
 
+def test_sentencepiece_work_in_python_does_not_grow_with_the_words():
+    """Texts in which each word is new take no more Python steps than short ones. The words are made up for the test."""
+    pieces = sentencepiece_ids.SentencePieceIds(sentencepiece_ids.read_model())
+
+    def calls(words: int) -> int:
+        text, seen = " ".join(f"w{i}x{i * 7}" for i in range(words)), []
+        sys.setprofile(lambda frame, event, arg: seen.append(event))
+        try:
+            pieces.encode([text])
+        finally:
+            sys.setprofile(None)
+        return len(seen)
+
+    assert calls(5000) == calls(5)
+
+
 def test_unigram_models_are_rebuilt_with_their_scores():
     """A small unigram model, written as a model file would have it."""
 

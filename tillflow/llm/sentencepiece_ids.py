@@ -23,17 +23,10 @@ from tillflow.llm.batches import map_batches, texts
 
 PIECE_MODEL = "piece_bpe_32k.model"
 MARK = "▁"
-# Stands before a word that has no marker, where words are listed without their first one;
-# a lone surrogate, which no text has.
-BARE = "\udfff"
-_WORDS = regex.compile(f"{MARK}*[^{MARK}]+|{MARK}+").findall
 # Numbers that a model file uses for its kind of model and of piece.
 UNIGRAM, BPE = 1, 2
 UNKNOWN, CONTROL, UNUSED, BYTE = 2, 3, 5, 6
 
-# Words, and parts of words, kept by one encoder; longer ones than MEMO_LENGTH are encoded each time.
-MEMO_WORDS = 150_000
-MEMO_LENGTH = 64
 # Texts that a task encodes or decodes and hands on at a time.
 TEXTS = 100
 
@@ -97,8 +90,6 @@ class SentencePieceIds:
         self._tokenizer = Tokenizer(self._rebuilt())
         steps = [normalizers.Precompiled(self.charsmap)] if self.charsmap else []
         self._normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARK)])
-        self._memo: dict[str, bytes] = {}
-        self._parts: dict[str, bytes] = {}
 
     def _rebuilt(self) -> models.Model:
         fallback = any(kind == BYTE for _, _, kind in self.pieces)
@@ -118,20 +109,6 @@ class SentencePieceIds:
         ranked = [pair for *_, pair in sorted(merges)]
         return models.BPE(ids, ranked, unk_token=self.pieces[unknown][0], fuse_unk=True, byte_fallback=fallback)
 
-    @cached_property
-    def _words(self) -> regex.Pattern | None:
-        """Splits texts where no piece can go across, so that each part is encoded on its own:
-        before a marker that follows other letters and, if the model has bytes for unknown
-        letters, between letters and other signs. None if some pieces do go across."""
-        plain = [piece.lstrip(MARK) for piece, _, kind in self.pieces if kind not in (CONTROL, UNKNOWN, BYTE)]
-        if any(MARK in piece for piece in plain):
-            return None
-        letter, other = r"\p{L}\p{M}", rf"^\p{{L}}\p{{M}}{MARK}"
-        mixed = regex.compile(f"[{letter}][{other}]|[{other}][{letter}]")
-        if any(kind == BYTE for *_, kind in self.pieces) and not any(map(mixed.search, plain)):
-            return regex.compile(f"{MARK}*[{letter}]+|{MARK}*[{other}]+|{MARK}+")
-        return regex.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-
     def _marked(self, text: str) -> str:
         if self.trim:
             text = regex.sub(" +", " ", text.strip(" "))
@@ -140,42 +117,17 @@ class SentencePieceIds:
         text = text.replace(" ", MARK)
         return MARK + text if text and self.prefix else text
 
-    def _cut(self, text: str) -> list[str]:
-        """The words of a marked text, each with the markers before it. All of it as one if pieces go across."""
-        if not self._words:
-            return [text]
-        if text.startswith(MARK) and MARK * 2 not in text:
-            return text[1:].split(MARK)  # most texts: one marker before each word, left out here
-        return [w[1:] if w.startswith(MARK) else BARE + w for w in _WORDS(text)]
-
-    def _cut_word(self, word: str) -> list[str]:
-        if not self._words:
-            return [word]
-        return self._words.findall(word[1:] if word.startswith(BARE) else MARK + word)
-
-    def packed(self, texts: Sequence[str | None]) -> list[bytes]:
-        """Ids of each text as 32-bit integers. The parts of words that are new to this encoder go to the
-        library in one batch, over its threads (TOKENIZERS_PARALLELISM and RAYON_NUM_THREADS set them)."""
-        if len(self._memo) >= MEMO_WORDS:
-            self._memo = {}
-        if len(self._parts) >= MEMO_WORDS:
-            self._parts = {}
-        memo, known = self._memo, self._parts
-        words = [self._cut(self._marked(t)) if t else [] for t in texts]
-        new = {w: self._cut_word(w) for w in set().union(*words) if w not in memo}
-        parts = [p for p in set().union(*new.values()) if p not in known]
-        coded = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        known.update((p, np.array(e.ids, np.int32).tobytes()) for p, e in zip(parts, coded, strict=True))
-        memo.update((w, b"".join(map(known.__getitem__, cut))) for w, cut in new.items())
-        found = [b"".join(map(memo.__getitem__, own)) for own in words]
-        for table, added in ((memo, new), (known, parts)):
-            for long in [w for w in added if len(w) > MEMO_LENGTH]:
-                del table[long]
-        return found
+    def packed(self, text: str | None) -> bytes:
+        """Ids of a text as 32-bit integers. The library takes the whole text at once: its time grows with
+        the length of the text, however many different words there are, and no words are kept."""
+        if not text:
+            return b""
+        coded = self._tokenizer.encode_batch_fast([self._marked(text)], add_special_tokens=False)
+        return np.array(coded[0].ids, np.int32).tobytes()
 
     def encode(self, texts: Sequence[str | None]) -> list[list[int]]:
         """Ids of each text."""
-        return [np.frombuffer(ids, np.int32).tolist() for ids in self.packed(texts)]
+        return [np.frombuffer(self.packed(text), np.int32).tolist() for text in texts]
 
     @cached_property
     def _bytes(self) -> pa.Array:
@@ -208,7 +160,7 @@ class SentencePieceIds:
 
 @lru_cache(maxsize=1)
 def shared_encoder(model: bytes) -> SentencePieceIds:
-    """The encoder of this process, so that a worker's later tasks know the words of its earlier ones."""
+    """The encoder of this process, which a worker's later tasks use again."""
     return SentencePieceIds(model)
 
 
@@ -219,7 +171,7 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
         pieces = shared_encoder(model)
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            rows = pieces.packed(texts(batch.column("text")))
+            rows = [pieces.packed(text) for text in texts(batch.column("text"))]
             ends = np.cumsum([0, *(len(ids) // 4 for ids in rows)], dtype=np.int32)
             values = pa.array(np.frombuffer(b"".join(rows), np.int32))
             return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(ends, values)], ["doc_id", "ids"])
