@@ -80,6 +80,15 @@ def test_stopped_replacement_of_days_is_completed(spark, stocked, monkeypatch):
     assert again.table("processed_sales").where("transaction_id = 'A'").first().total_amount == Decimal("12.00")
 
 
+def test_replaced_days_are_laid_out_by_date_once(spark, stocked, monkeypatch):
+    saved = []
+    save = Warehouse._save
+    monkeypatch.setattr(Warehouse, "_save", lambda self, path, name, *a, **b: saved.append(name) or save(self, path, name, *a, **b))
+    stocked.replace_days("processed_sales", stocked.table("processed_sales").where("transaction_id = 'B'"), DAYS[:2])
+    assert saved == ["processed_sales"]
+    assert rows(stocked.table("processed_sales").select("transaction_id")) == [("B",), ("D",)]
+
+
 def test_repaired_labels(spark, stocked):
     catalogue = [("Café Set", "Home", 1.0), ("Mouse", "Electronics", 1.0), ("Gift", "Home", 1.0), ("Gift", "Toys", 1.0), ("PEN", "Toys", 1.0), ("Pen", "Toys", 1.0)]
     spark.createDataFrame(catalogue, schemas.CATALOGUE).write.parquet(stocked.path("catalogue"))

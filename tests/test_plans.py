@@ -6,7 +6,7 @@ import re
 from datetime import date
 
 from tillflow.operators import cleaning, reports, summary
-from tillflow.plans import setup
+from tillflow.plans import corrections, setup
 from tillflow.sources.warehouse import Warehouse
 
 
@@ -42,6 +42,13 @@ def test_cleaning_stays_in_the_jvm(spark, data_dir):
     assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
 
 
+def test_cleaned_sales_join_stored_ones_without_another_shuffle(spark, data_dir):
+    wh = Warehouse(spark, f"{data_dir}/sf0.001")
+    found = corrections.find_corrections(wh.table("sales_feed"), wh.table("processed_sales").hint("merge"))
+    # One shuffle of the feed and one of the stored sales.
+    assert _plan(found).count("Exchange hashpartitioning(transaction_id") == 2
+
+
 def test_top_products_is_a_top_k(spark, data_dir):
     sales = Warehouse(spark, f"{data_dir}/sf0.001").table("processed_sales")
     assert "TakeOrderedAndProject" in _plan(reports.top_products(sales, date(2025, 6, 30)))

Corrections: shuffle the feed and the rewritten days once each

Symptom: apply_corrections shuffled 536 MB for 1.9 million feed rows and 800,000 loaded sales.
Evidence: After keeping the newest arrival per transaction id, Spark no longer knew that the rows were partitioned by the id, and shuffled them again for the join with the stored sales. Rewritten days were shuffled by date twice, for the copy written aside and for the table.
Fix: newest_per_key and oldest_per_key return the grouping column itself, so the partitioning is kept and the id is shuffled once instead of twice per row. The copy written aside is no longer laid out by date.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1163 -> 972 s, shuffle 4.81 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.41 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 470 -> 369 MB; at 6 GB of input CPU 4253 -> 3654 s, shuffle 32.43 -> 20.25 GB, spill 0.01 -> 0.00 GB, read 7.66 -> 7.83 GB, longest task 51 -> 47 s, peak JVM execution memory of a task 772 -> 671 MB; with hot keys, at 1 GB of input CPU 1129 -> 964 s, shuffle 4.78 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.40 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -65,24 +65,20 @@ def newest_per_key(df: DataFrame, key: str = "transaction_id", order: str = "ing
 
     A hash-partitioned aggregate with map-side partial aggregation: a key that
     holds a large share of the rows is reduced to one row per task before the
-    shuffle, so a hot key cannot overload a single task.
+    shuffle, so a hot key cannot overload a single task. The key comes back as
+    the grouping column itself, so Spark knows that the result is partitioned by
+    it and doesn't shuffle it again for a join or another grouping on the key.
     """
-    cols = df.columns
-    return (
-        df.groupBy(key)
-        .agg(F.max_by(F.struct(*cols), F.col(order)).alias("_newest"))
-        .select(*[F.col(f"_newest.{c}").alias(c) for c in cols])
-    )
+    others = F.struct(*[c for c in df.columns if c != key])
+    newest = df.groupBy(key).agg(F.max_by(others, F.col(order)).alias("_row"))
+    return newest.select(*[key if c == key else F.col(f"_row.{c}") for c in df.columns])
 
 
 def oldest_per_key(df: DataFrame, key: str = "transaction_id", order: str = "ingest_seq") -> DataFrame:
-    """Keep the row with the lowest `order` per `key`."""
-    cols = df.columns
-    return (
-        df.groupBy(key)
-        .agg(F.min_by(F.struct(*cols), F.col(order)).alias("_oldest"))
-        .select(*[F.col(f"_oldest.{c}").alias(c) for c in cols])
-    )
+    """Keep the row with the lowest `order` per `key`, partitioned as in `newest_per_key`."""
+    others = F.struct(*[c for c in df.columns if c != key])
+    oldest = df.groupBy(key).agg(F.min_by(others, F.col(order)).alias("_row"))
+    return oldest.select(*[key if c == key else F.col(f"_row.{c}") for c in df.columns])
 
 
 def fill_defaults(df: DataFrame) -> DataFrame:

@@ -160,7 +160,8 @@ class Warehouse:
         aside = f"{self.root}/{name}.changes/{uuid.uuid4().hex}"
         part = schemas.PARTITION_COLUMN[name]
         self._made.add(aside)
-        self._save(f"{aside}/rows", name, df, "errorifexists")
+        # Laid out by date only when they are put in place, so that they are shuffled for it once.
+        df.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(f"{aside}/rows")
         self.spark.createDataFrame([(d,) for d in days], f"{part} date").coalesce(1).write.parquet(f"{aside}/days")
         self._apply(name, aside)
         p, fs = self._at(aside)
