@@ -53,6 +53,39 @@ def test_a_range_is_pushed_down_to_the_file(spark, data_dir, scratch):
     assert len(plans) >= 2 and all("GreaterThan(ingest_seq" in p and "LessThanOrEqual(ingest_seq" in p for p in plans)
 
 
+class Watched(Warehouse):
+    """Notes each read and write of the raw table."""
+
+    def __init__(self, spark, root):
+        super().__init__(spark, root)
+        self.seen = []
+
+    def table(self, name, schema=None):
+        if name == "raw_sales":
+            self.seen.append("read")
+        return super().table(name, schema)
+
+    def write(self, name, *args, **options):
+        if name == "raw_sales":
+            self.seen.append("write")
+        return super().write(name, *args, **options)
+
+
+def test_a_batch_looks_up_its_raw_rows_once(spark, scratch):
+    """Made-up sales. The first arrival of an id counts, also if it had no valid price and wasn't loaded."""
+    wh = Watched(spark, scratch)
+    etl.create_tables(wh)
+    incremental.etl_batch(wh, feed_df(spark, [sale(1, "A", price="n/a"), sale(2, "B"), sale(2, "B"), sale(3, None)]))
+    wh.seen.clear()
+    second = feed_df(spark, [sale(4, "A"), sale(5, "B", price="20.00"), sale(6, "C"), sale(7, "C", price="30.00")], "2024-06-27")
+    report = incremental.etl_batch(wh, second)
+    assert wh.seen == ["read", "write"]
+    assert (report.records_processed, report.records_inserted) == (4, 1)
+    assert incremental.etl_batch(wh, second).records_inserted == 0
+    assert sorted((r.transaction_id, r.ingest_seq) for r in wh.table("raw_sales").collect()) == [("A", 1), ("B", 2), ("C", 6)]
+    assert sorted((r.transaction_id, str(r.total_amount)) for r in wh.table("processed_sales").collect()) == [("B", "10.00"), ("C", "10.00")]
+
+
 def test_loading_in_several_batches_equals_one(spark, data_dir, scratch):
     feed = Warehouse(spark, f"{data_dir}/sf0.001").table("sales_feed").where("sale_date like '2025-06-1%'")
     several, one = Warehouse(spark, f"{scratch}/several"), Warehouse(spark, f"{scratch}/one")

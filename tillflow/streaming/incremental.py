@@ -5,11 +5,12 @@ Each micro-batch passes the ingest rules (first valid arrival of an id wins,
 across batches), then cleaning and the load rule, and then the summaries of
 the dates its rows carry are rebuilt from all stored sales. One run-log row is
 written per batch. Every step is idempotent:
-- raw rows are appended only for ids not stored yet;
-- the rows to clean are the batch's candidates that are the stored raw rows
-  of their id, whether this attempt or an interrupted earlier attempt of the
-  same batch appended them, so a replay still loads what a crash skipped;
+- the rows to clean are the batch's candidates whose id has no other arrival in
+  the raw table. Those that an interrupted earlier attempt of the same batch
+  appended are among them, so a replay still loads what a crash skipped;
 - loaded sales are appended only for ids not yet in processed_sales;
+- raw rows are appended only for ids not stored yet, after the load, so that
+  one look at the raw table serves both;
 - summaries are recomputed from storage and replace whole date partitions.
 """
 
@@ -34,18 +35,20 @@ def etl_batch(wh: Warehouse, batch: DataFrame) -> etl.RunReport:
     started = etl.monotonic()
     batch = batch.persist()
     candidates = etl.ingest_candidates(batch).persist()
+    stored = None
     try:
         report.records_processed = distinct_arrivals(batch.select("ingest_seq")).count()
-        append_new_raw(wh, candidates)
-        # A stored winner is the batch's own row, so it lies under that row's
-        # sale date: only the batch's days of the raw table are read.
-        dates = distinct_dates(candidates, "sale_date")
-        stored = wh.table_for_dates("raw_sales", dates).select("transaction_id", "ingest_seq")
-        winners = candidates.join(stored, ["transaction_id", "ingest_seq"], "left_semi").withColumn(
-            "sale_date", F.col("sale_date").cast("string")
+        candidates.count()  # once they are stored, Spark knows their size
+        stored = etl.stored_ids(wh, "raw_sales", candidates, ("ingest_seq",)).persist()
+        earlier = stored.withColumnRenamed("ingest_seq", "stored_seq")
+        winners = (
+            candidates.join(earlier, "transaction_id", "left")
+            .where(F.col("stored_seq").isNull() | (F.col("stored_seq") == F.col("ingest_seq")))
+            .withColumn("sale_date", F.col("sale_date").cast("string"))
         )
-        report.records_inserted = etl.load_processed(wh, clean_sales(winners), run_ts, lookup=winners)
-        etl.upsert_daily_summary(wh, dates, run_ts)
+        report.records_inserted = etl.load_processed(wh, clean_sales(winners), run_ts, lookup=candidates)
+        append_new_raw(wh, candidates, stored)
+        etl.upsert_daily_summary(wh, distinct_dates(candidates, "sale_date"), run_ts)
         report.status = etl.SUCCESS if report.records_processed else etl.COMPLETED
         return report
     except Exception as exc:
@@ -54,6 +57,8 @@ def etl_batch(wh: Warehouse, batch: DataFrame) -> etl.RunReport:
     finally:
         report.duration_seconds = max(etl.monotonic() - started, 1e-6)
         etl.log_run(wh, report)
+        if stored is not None:
+            stored.unpersist()
         candidates.unpersist()
         batch.unpersist()
 

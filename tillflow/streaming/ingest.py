@@ -38,10 +38,15 @@ def ingest_counts_for(raw: DataFrame) -> DataFrame:
     )
 
 
-def append_new_raw(wh: Warehouse, candidates: DataFrame) -> None:
-    """Append the (persisted) candidates whose id the raw table does not hold yet."""
-    candidates.count()  # once they are stored, Spark knows their size
-    stored = etl.stored_ids(wh, "raw_sales", candidates)
+def append_new_raw(wh: Warehouse, candidates: DataFrame, stored: DataFrame | None = None) -> None:
+    """Append the (persisted) candidates whose id the raw table does not hold yet.
+
+    `stored` gives those of their ids that it holds, if the caller has looked them up.
+    Spark drops what was persisted from a table when that is written to, so a caller
+    that persists `stored` makes its other uses of it first."""
+    if stored is None:
+        candidates.count()  # once they are stored, Spark knows their size
+        stored = etl.stored_ids(wh, "raw_sales", candidates)
     wh.write("raw_sales", candidates.join(stored, "transaction_id", "left_anti"))
 
 
