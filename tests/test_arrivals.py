@@ -8,7 +8,7 @@ from tests.batches import feed_df, sale
 from tillflow import schemas
 from tillflow.plans import etl
 from tillflow.sources.warehouse import Warehouse
-from tillflow.streaming import arrivals, incremental
+from tillflow.streaming import arrivals, incremental, ingest
 
 
 def _one_file(spark, rows, path):
@@ -86,6 +86,20 @@ def test_a_batch_looks_up_its_raw_rows_once(spark, scratch):
     assert sorted((r.transaction_id, str(r.total_amount)) for r in wh.table("processed_sales").collect()) == [("B", "10.00"), ("C", "10.00")]
 
 
+def test_counts_are_kept_without_reading_back_a_batch(spark, scratch):
+    wh = Watched(spark, scratch)
+    wh.create_if_absent("raw_sales")
+    wh.create_if_absent("ingest_counts")
+    ingest.ingest_batch(wh, feed_df(spark, [sale(1, "A"), sale(2, "B"), sale(2, "B"), sale(3, None)]))  # made-up sales
+    wh.seen.clear()
+    second = feed_df(spark, [sale(4, "A"), sale(5, "C")]).union(feed_df(spark, [sale(6, "D")], "2024-06-20"))
+    ingest.ingest_batch(wh, second)
+    assert wh.seen[-1] == "write"
+    ingest.ingest_batch(wh, second)
+    counts = {str(r.sale_date): (r.accepted, r.late, r.last_seq) for r in wh.table("ingest_counts").collect()}
+    assert counts == {"2024-06-26": (3, 0, 5), "2024-06-20": (1, 1, 6)}
+
+
 def test_loading_in_several_batches_equals_one(spark, data_dir, scratch):
     feed = Warehouse(spark, f"{data_dir}/sf0.001").table("sales_feed").where("sale_date like '2025-06-1%'")
     several, one = Warehouse(spark, f"{scratch}/several"), Warehouse(spark, f"{scratch}/one")

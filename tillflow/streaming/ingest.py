@@ -3,12 +3,14 @@
 Each micro-batch:
 1. keeps the rows the raw table accepts (every business column present, a
    real sale date) and, per id, the first arrival in the batch;
-2. appends those whose id the raw table does not hold yet;
-3. recomputes the counts of every date the batch touched from the raw table
-   and replaces those dates' rows of `ingest_counts`.
+2. finds those whose id the raw table does not hold yet;
+3. counts them together with the stored rows of every date the batch touched,
+   and replaces those dates' rows of `ingest_counts`;
+4. appends them to the raw table.
 The raw table is the state: a replayed batch finds its ids stored and appends
 nothing, and its counts are recomputed from what is stored, so they survive
-restarts without double counting. No watermark is involved, so no row is
+restarts without double counting. As the counts come before the append, the
+rows just written are not read back. No watermark is involved, so no row is
 dropped for being late.
 """
 
@@ -53,13 +55,19 @@ def append_new_raw(wh: Warehouse, candidates: DataFrame, stored: DataFrame | Non
 def ingest_batch(wh: Warehouse, batch: DataFrame) -> None:
     """Apply one micro-batch to the raw table and refresh the touched dates' counts."""
     candidates = etl.ingest_candidates(batch).persist()
+    stored = None
     try:
-        append_new_raw(wh, candidates)
+        candidates.count()  # once they are stored, Spark knows their size
+        stored = etl.stored_ids(wh, "raw_sales", candidates).persist()
         dates = distinct_dates(candidates, "sale_date")
         if dates:
-            counts = ingest_counts_for(wh.table_for_dates("raw_sales", dates))
+            new = candidates.join(stored, "transaction_id", "left_anti")
+            counts = ingest_counts_for(wh.table_for_dates("raw_sales", dates).unionByName(new))
             wh.write("ingest_counts", counts.select("accepted", "late", "last_seq", "sale_date"), mode="overwrite", dynamic=True)
+        append_new_raw(wh, candidates, stored)
     finally:
+        if stored is not None:
+            stored.unpersist()
         candidates.unpersist()
 
 
